@@ -1,0 +1,26 @@
+"""Partitioning helpers shared by the jobs."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread_narrow_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    Upload bodies are parsed row by row, which is the costly step of every upload
+    job. A large table already scans into many splits and is left as it is; a
+    small file with a single row group would otherwise parse in one task. Streaming
+    frames are returned unchanged.
+    """
+    if df.isStreaming:
+        return df
+    spark = df.sparkSession
+    try:
+        cores = spark.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    if current < cores:
+        return df.repartition(cores)
+    return df
