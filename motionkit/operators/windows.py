@@ -79,7 +79,7 @@ def stamp_windows(windows: DataFrame, params: Params = DEFAULT_PARAMS) -> DataFr
 def feature_timestamps(uploads: DataFrame, params: Params = DEFAULT_PARAMS) -> DataFrame:
     """One row per kept window: upload_id, window_start, timestamp_start, timestamp_stop."""
     elements = windowed_elements(uploads, params, with_head=True)
-    windows = elements.groupBy("upload_id", "window_start", "first_ts").agg()
+    windows = elements.select("upload_id", "window_start", "first_ts").distinct()
     return stamp_windows(windows, params).select("upload_id", "window_start", "timestamp_start", "timestamp_stop")
 
 
@@ -87,5 +87,5 @@ def attach_upload_profile(uploads: DataFrame, params: Params = DEFAULT_PARAMS) -
     """One row per kept window with the device, profile and label of the upload's element 0."""
     elements = windowed_elements(uploads, params, with_head=True)
     heads = [f"head_{c}" for c in HEAD_COLUMNS]
-    windows = elements.groupBy("upload_id", "window_start", *heads).agg()
+    windows = elements.select("upload_id", "window_start", *heads).distinct()
     return windows.select("upload_id", "window_start", *[F.col(f"head_{c}").alias(c) for c in HEAD_COLUMNS])

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from motionkit.config import DEFAULT_PARAMS, Params
-from motionkit.functions.features import PeakSignal, truncated_x, window_features
+from motionkit.functions.features import PeakSignal, truncated_x, window_features, with_window_stats
 from motionkit.operators.windows import HEAD_COLUMNS, stamp_windows, windowed_elements
 from motionkit.schemas import FEATURE_COLUMNS
 
@@ -55,3 +55,14 @@ def upload_features(uploads: DataFrame, params: Params = DEFAULT_PARAMS, endpoin
         "received_at",
     )
     return out if with_arrival else out.drop("received_at")
+
+
+def peak_samples(uploads: DataFrame, params: Params = DEFAULT_PARAMS,
+                 peak_signal: PeakSignal = truncated_x) -> DataFrame:
+    """Elements of kept upload windows that pass the peak test.
+
+    Columns: upload_id, window_start, pos, timestamp, x, y, threshold (= peak_ratio * max(y)).
+    """
+    elements = windowed_elements(uploads, params)
+    tested = with_window_stats(elements, UPLOAD_KEY, peak_signal, params)
+    return tested.where("is_peak").select(*UPLOAD_KEY, "pos", "timestamp", "x", "y", "threshold")
