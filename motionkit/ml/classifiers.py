@@ -88,8 +88,12 @@ def forest_votes(model: RandomForestClassificationModel, df: DataFrame, params:
     ballots = F.array(*[F.col(n).cast("int") for n in names])
     votes = F.array(*[F.size(F.filter(ballots, _equals(k))) for k in range(params.num_classes)])
     out = out.withColumn("votes", votes).drop(*names)
-    winner = F.array_position(F.col("votes"), F.array_max(F.col("votes"))) - 1
-    return out.withColumn("prediction", winner.cast("long"))
+    return out.withColumn("prediction", vote_winner(F.col("votes")))
+
+
+def vote_winner(votes: F.Column) -> F.Column:
+    """Index of the largest count; the first (lowest class) among equals."""
+    return (F.array_position(votes, F.array_max(votes)) - 1).cast("long")
 
 
 def forest_mean_probability(model: RandomForestClassificationModel, df: DataFrame) -> DataFrame:
