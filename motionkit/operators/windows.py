@@ -23,17 +23,18 @@ from pyspark.sql import functions as F
 
 from motionkit.config import DEFAULT_PARAMS, Params
 from motionkit.schemas import PROFILE_COLUMNS
-from motionkit.sources.uploads import STATUS_OK, explode_samples
+from motionkit.sources.uploads import explode_samples
 
 HEAD_COLUMNS = ["imei"] + PROFILE_COLUMNS
 
 
 def with_upload_bounds(uploads: DataFrame) -> DataFrame:
     """Add t0, tmax, first_ts (time of element 0) and the identity of element 0
-    (head_imei, head_height, ...) to parsed uploads. Array functions only: no shuffle."""
+    (head_imei, head_height, ...) to parsed uploads; all null unless the upload is ok.
+    Array functions only: no shuffle."""
     times = F.transform("samples", lambda e: e["timestamp"])
     head = F.element_at("samples", 1)
-    return uploads.where(F.col("status") == STATUS_OK).select(
+    return uploads.select(
         "*",
         F.array_min(times).alias("t0"),
         F.array_max(times).alias("tmax"),
@@ -50,7 +51,10 @@ def windowed_elements(uploads: DataFrame, params: Params = DEFAULT_PARAMS, with_
     offset = F.col("timestamp") - F.col("t0")
     window_start = F.col("t0") + (offset - F.pmod(offset, F.lit(params.window_ms))).cast("long")
     tagged = elements.withColumn("window_start", window_start)
-    kept = tagged.where(F.col("window_start") < F.col("tmax") - params.min_tail_ms)
+    # written null-safe so that Spark infers no not-null filter on tmax: such a filter
+    # would be pushed below the explode and re-run the whole JSON parse to evaluate it
+    keep = F.coalesce(F.col("window_start") < F.col("tmax") - params.min_tail_ms, F.lit(False))
+    kept = tagged.where(keep)
     # one exchange for everything keyed by the upload
     return kept.repartition("upload_id")
 

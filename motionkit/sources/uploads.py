@@ -141,11 +141,16 @@ def rejected_uploads(uploads: DataFrame) -> DataFrame:
 
 def explode_samples(uploads: DataFrame, *carry: str) -> DataFrame:
     """One row per element of ok uploads: upload_id, endpoint, received_at, pos, the ten
-    sample columns, and any extra upload-level columns named in ``carry``."""
-    ok = uploads.where(F.col("status") == STATUS_OK)
-    exploded = ok.select(
-        "upload_id", "endpoint", "received_at", *carry, F.posexplode("samples").alias("pos", "_e")
-    )
+    sample columns, and any extra upload-level columns named in ``carry``.
+
+    ``samples`` is null unless an upload is ok, so no filter on the parse result is
+    needed. That matters: a filter on a parsed column would be pushed below the
+    parse by the optimizer and make it run twice (the same holds for the
+    non-null filter Spark infers for a plain explode, hence the outer form).
+    """
+    exploded = uploads.select(
+        "upload_id", "endpoint", "received_at", *carry, F.posexplode_outer("samples").alias("pos", "_e")
+    ).where(F.col("pos").isNotNull())
     return exploded.select(
         "upload_id",
         "endpoint",
