@@ -15,12 +15,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motionkit.config import DEFAULT_PARAMS
+from motionkit.functions.checkpoints import new_workspace
 from motionkit.functions.features import plain_y
+from motionkit.ml import classifiers as clf
+from motionkit.ml.evaluation import feature_subsets as all_feature_subsets
+from motionkit.ml.evaluation import holdout_errors
+from motionkit.ml.evaluation import repeated_holdout as run_repeated_holdout
+from motionkit.ml.evaluation import subset_columns
+from motionkit.ml.registry import ModelStore
 from motionkit.operators import lookups, sessions, windows
+from motionkit.plans import ingest as ingest_plans
+from motionkit.plans import training
 from motionkit.plans import upload_features as uf
 from motionkit.schemas import FEATURE_COLUMNS
 from motionkit.sources import uploads as up
+from motionkit.sources.csv_exports import read_axis_csv
+from motionkit.sources.tables import TableStore
 
 SAMPLES = "sample_store"
 FEATURES = "feature_store"
@@ -251,12 +261,10 @@ def labeled_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_subsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored feature row projected onto each of the 31 feature-group subsets."""
-    from motionkit.ml.evaluation import feature_subsets as subsets, subset_columns
-
     features = table(spark, data_dir, FEATURES)
     projections = F.array(*[
         F.struct(F.lit(s).alias("subset"), F.array(*[F.col(c) for c in subset_columns(s)]).alias("features"))
-        for s in subsets()
+        for s in all_feature_subsets()
     ])
     exploded = features.select("imei", "timestamp_start", "timestamp_stop",
                                F.col("activity").cast("double").alias("label"),
@@ -272,65 +280,50 @@ def _tables(spark: SparkSession, data_dir: str):
 
 def training_set_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training rows: stored features if any, else features built from stored samples."""
-    from motionkit.plans.training import training_set_with_fallback as build
-
-    return build(*_tables(spark, data_dir))
+    return training.training_set_with_fallback(*_tables(spark, data_dir))
 
 
 def train_decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the tree classifier on the training set and describe it."""
-    from motionkit.plans.training import train_and_describe
-
-    return train_and_describe("decision_tree", *_tables(spark, data_dir))
+    return training.train_and_describe("decision_tree", *_tables(spark, data_dir))
 
 
 def train_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the forest classifier on the training set and describe it."""
-    from motionkit.plans.training import train_and_describe
-
-    return train_and_describe("random_forest", *_tables(spark, data_dir))
+    return training.train_and_describe("random_forest", *_tables(spark, data_dir))
 
 
 def _model_store(spark: SparkSession, name: str):
-    from motionkit.ml.registry import ModelStore
-    from motionkit.sources.tables import new_workspace
-
     return ModelStore(spark, new_workspace(spark, name))
 
 
 def retrain_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training job: fit forest and tree on the training set and save both."""
-    from motionkit.plans.training import retrain_models as retrain
-
-    return retrain(*_tables(spark, data_dir), _model_store(spark, "models"))
+    return training.retrain_models(*_tables(spark, data_dir), _model_store(spark, "models"))
 
 
 def train_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save both classifiers on features built from stored samples."""
-    from motionkit.plans.training import train_from_raw as train
-
-    return train(table(spark, data_dir, SAMPLES), _model_store(spark, "models"))
+    return training.train_from_raw(table(spark, data_dir, SAMPLES), _model_store(spark, "models"))
 
 
 def model_load_or_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two calls per algorithm on an empty model location: train-and-save, then load."""
-    from motionkit.plans.training import classify_stored_features, load_or_train
-
     samples, features = _tables(spark, data_dir)
     store = _model_store(spark, "models")
     rows = []
     for algorithm in ("random_forest", "decision_tree"):
         first_model = None
         for call in (1, 2):
-            origin, model = load_or_train(algorithm, samples, features, store)
+            origin, model = training.load_or_train(algorithm, samples, features, store)
             if model is None:
                 continue
             if first_model is None:
                 first_model, same = model, True
             else:
-                a = classify_stored_features(features, algorithm, first_model).select(
+                a = training.classify_stored_features(features, algorithm, first_model).select(
                     "imei", "timestamp_start", "timestamp_stop", F.col("prediction").alias("a"))
-                b = classify_stored_features(features, algorithm, model).select(
+                b = training.classify_stored_features(features, algorithm, model).select(
                     "imei", "timestamp_start", "timestamp_stop", F.col("prediction").alias("b"))
                 differing = a.join(b, ["imei", "timestamp_start", "timestamp_stop"]).where(
                     ~F.col("a").eqNullSafe(F.col("b"))).limit(1).count()
@@ -340,34 +333,25 @@ def model_load_or_train(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fitted(spark: SparkSession, data_dir: str, algorithm: str):
-    from motionkit.ml import classifiers as clf
-    from motionkit.plans.training import training_rows
-
     samples, features = _tables(spark, data_dir)
-    rows = clf.with_vector(training_rows(samples, features))
+    rows = clf.with_vector(training.training_rows(samples, features))
     return features, clf.fit(algorithm, rows)
 
 
 def predict_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored feature row classified by majority vote of the fitted forest."""
-    from motionkit.plans.training import classify_stored_features
-
     features, model = _fitted(spark, data_dir, "random_forest")
-    return classify_stored_features(features, "random_forest", model)
+    return training.classify_stored_features(features, "random_forest", model)
 
 
 def predict_decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored feature row classified by the fitted tree."""
-    from motionkit.plans.training import classify_stored_features
-
     features, model = _fitted(spark, data_dir, "decision_tree")
-    return classify_stored_features(features, "decision_tree", model)
+    return training.classify_stored_features(features, "decision_tree", model)
 
 
 def predict_forest_mean_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored feature row classified by the forest's averaged class probabilities."""
-    from motionkit.ml import classifiers as clf
-
     features, model = _fitted(spark, data_dir, "random_forest")
     out = clf.forest_mean_probability(model, clf.with_vector(features, label=None))
     return out.select("imei", "timestamp_start", "timestamp_stop", "probability", "prediction")
@@ -376,38 +360,26 @@ def predict_forest_mean_probability(spark: SparkSession, data_dir: str) -> DataF
 def recognize_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify every window of every ok recognition upload with the saved forest
     (trained and saved first, as the model location is new)."""
-    from motionkit.plans.training import load_or_train, recognize
-
     samples, features = _tables(spark, data_dir)
-    _, model = load_or_train("random_forest", samples, features, _model_store(spark, "models"))
-    return recognize(_uploads(spark, data_dir), model)
+    _, model = training.load_or_train("random_forest", samples, features, _model_store(spark, "models"))
+    return training.recognize(_uploads(spark, data_dir), model)
 
 
 def holdout_error(spark: SparkSession, data_dir: str, seed: int = 1) -> DataFrame:
     """Test error of both classifiers on a seeded half split of the training set."""
-    from motionkit.ml.evaluation import holdout_errors
-    from motionkit.plans.training import training_rows
-
-    errors = holdout_errors(training_rows(*_tables(spark, data_dir)), [seed])
+    errors = holdout_errors(training.training_rows(*_tables(spark, data_dir)), [seed])
     return errors.select("algorithm", "seed", "n_train", "n_test", "error")
 
 
 def repeated_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """25 seeded half splits per classifier: mean, smallest and largest test error."""
-    from motionkit.ml.evaluation import repeated_holdout as run
-    from motionkit.plans.training import training_rows
-
-    out = run(training_rows(*_tables(spark, data_dir)))
+    out = run_repeated_holdout(training.training_rows(*_tables(spark, data_dir)))
     return out.select("algorithm", "repeats", "n_samples", "n_features", "mean_error", "min_error", "max_error")
 
 
 def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated half-split error of both classifiers on each of the 31 feature subsets."""
-    from motionkit.ml.evaluation import feature_subsets as subsets
-    from motionkit.ml.evaluation import repeated_holdout as run
-    from motionkit.plans.training import training_rows
-
-    out = run(training_rows(*_tables(spark, data_dir)), subsets=subsets())
+    out = run(training_rows(*_tables(spark, data_dir)), subsets=all_feature_subsets())
     return out.select("algorithm", "subset", "n_features", "n_samples", "mean_error", "min_error", "max_error")
 
 
@@ -416,23 +388,16 @@ def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
 def rebuild_tables_from_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill empty tables in a new location from every archived labelled upload;
     returns the rebuilt feature table."""
-    from motionkit.plans.ingest import rebuild_tables
-    from motionkit.sources.tables import TableStore, new_workspace
-
     store = TableStore(spark, new_workspace(spark, "rebuild"))
-    rebuild_tables(store, table(spark, data_dir, BODIES))
+    ingest_plans.rebuild_tables(store, table(spark, data_dir, BODIES))
     return store.features()
 
 
 def upload_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per labelled upload: elements that are new, already stored, or repeats."""
-    from motionkit.plans.ingest import upload_duplicate_report as report
-
-    return report(_uploads(spark, data_dir), table(spark, data_dir, SAMPLES))
+    return ingest_plans.upload_duplicate_report(_uploads(spark, data_dir), table(spark, data_dir, SAMPLES))
 
 
 def read_samples_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed rows of the three-axis CSV exports."""
-    from motionkit.sources.csv_exports import read_axis_csv
-
     return read_axis_csv(table(spark, data_dir, CSV))

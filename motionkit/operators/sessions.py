@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from motionkit.config import DEFAULT_PARAMS, Params
 from motionkit.functions.features import PeakSignal, truncated_x, window_features
 from motionkit.functions.ordering import order_in_groups
+from motionkit.functions.checkpoints import reliable_checkpoint
 from motionkit.schemas import FEATURE_COLUMNS
 
 GROUP = ["imei", "activity"]
@@ -83,12 +84,17 @@ def all_sessions(samples: DataFrame, params: Params = DEFAULT_PARAMS, always_rou
     """Sessions of every group, eligible or not.
 
     Columns: imei, activity, session_start, session_end, n_samples, n_windows,
-    plus the group's n_jumps and group_samples.
+    has_jump (the group has at least one jump) and group_samples.
+
+    Samples are ranked once; the jumps (a small fraction of the samples) are
+    checkpointed, since linking each session to the next one reads them twice.
+    A session is known to lie in a group with a jump when it is not the group's
+    first session or when another session follows it, so no per-group pass is needed.
     """
     ranked = _ordered(samples, params, rank=True)
-    jumps = ranked.where((F.col("timestamp") - F.col("prev")) > params.max_gap_ms).select(
+    jumps = reliable_checkpoint(ranked.where((F.col("timestamp") - F.col("prev")) > params.max_gap_ms).select(
         *GROUP, F.col("timestamp").alias("start"), F.col("prev").alias("earlier"), F.col("seq").alias("start_seq")
-    )
+    ))
     bounds = time_bounds(samples)
     firsts = bounds.select(
         *GROUP, F.col("first_ts").alias("start"), F.lit(None).cast("long").alias("earlier"),
@@ -98,22 +104,19 @@ def all_sessions(samples: DataFrame, params: Params = DEFAULT_PARAMS, always_rou
     # each session ends where the next one's jump begins
     linked = order_in_groups(starts, GROUP, "start", params.order_bucket_ms,
                              value=F.struct("earlier", "start_seq"), following=True)
-    n_jumps = jumps.groupBy(*GROUP).agg(F.count(F.lit(1)).alias("n_jumps"))
-    groups = bounds.join(n_jumps, GROUP, "left").select(
-        *GROUP, "last_ts", F.col("n_samples").alias("group_samples"),
-        F.coalesce("n_jumps", F.lit(0)).alias("n_jumps"),
-    )
+    groups = bounds.select(*GROUP, "last_ts", F.col("n_samples").alias("group_samples"))
     sessions = linked.join(groups, GROUP)
     end = F.coalesce(F.col("next.earlier"), F.col("last_ts"))
     n = F.coalesce(F.col("next.start_seq"), F.col("group_samples") + 1) - F.col("start_seq")
     span = end - F.col("start")
+    has_jump = (F.col("start_seq") > 1) | F.col("next").isNotNull()
     return sessions.select(
         *GROUP,
         F.col("start").alias("session_start"),
         end.alias("session_end"),
         n.cast("int").alias("n_samples"),
-        _window_count(span, F.col("n_jumps") > 0, params, always_round).alias("n_windows"),
-        "n_jumps",
+        _window_count(span, has_jump, params, always_round).alias("n_windows"),
+        has_jump.alias("has_jump"),
         "group_samples",
     )
 
@@ -135,7 +138,7 @@ def device_activity_summary(samples: DataFrame, params: Params = DEFAULT_PARAMS)
         F.max("group_samples").alias("n_samples"),
         F.min("session_start").alias("first_ts"),
         F.max("session_end").alias("last_ts"),
-        F.max("n_jumps").cast("long").alias("n_jumps"),
+        (F.count(F.lit(1)) - 1).cast("long").alias("n_jumps"),
         F.sum("n_windows").cast("long").alias("n_windows"),
     )
     return per_group.select(
