@@ -379,7 +379,7 @@ def repeated_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated half-split error of both classifiers on each of the 31 feature subsets."""
-    out = run(training_rows(*_tables(spark, data_dir)), subsets=all_feature_subsets())
+    out = run_repeated_holdout(training.training_rows(*_tables(spark, data_dir)), subsets=all_feature_subsets())
     return out.select("algorithm", "subset", "n_features", "n_samples", "mean_error", "min_error", "max_error")
 
 
