@@ -23,7 +23,7 @@ from motionkit.ml.evaluation import holdout_errors
 from motionkit.ml.evaluation import repeated_holdout as run_repeated_holdout
 from motionkit.ml.evaluation import subset_columns
 from motionkit.ml.registry import ModelStore
-from motionkit.operators import lookups, sessions, windows
+from motionkit.operators import lookups, monitoring, sessions, windows
 from motionkit.plans import ingest as ingest_plans
 from motionkit.plans import training
 from motionkit.plans import upload_features as uf
@@ -401,3 +401,29 @@ def upload_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_samples_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed rows of the three-axis CSV exports."""
     return read_axis_csv(table(spark, data_dir, CSV))
+
+
+# ---- monitoring ----------------------------------------------------------------------------
+
+def upload_outcome_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per arrival day and endpoint: uploads by outcome (ok or why set aside), bytes, share."""
+    return monitoring.upload_outcome_report(table(spark, data_dir, BODIES))
+
+
+def device_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per device and activity: stored feature averages per day and their change since the last day."""
+    return monitoring.device_feature_drift(table(spark, data_dir, FEATURES))
+
+
+def recognize_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recognition results per device (element 0 of each upload) and hour: share of each
+    predicted activity, classified by the saved forest (trained and saved first, as the
+    model location is new)."""
+    samples, features = _tables(spark, data_dir)
+    _, model = training.load_or_train("random_forest", samples, features, _model_store(spark, "models"))
+    windows = uf.upload_features(_uploads(spark, data_dir), endpoint="recognize")
+    if model is None:
+        predicted = windows.withColumn("prediction", F.lit(None).cast("long"))
+    else:
+        predicted = clf.forest_votes(model, clf.with_vector(windows, FEATURE_COLUMNS, label=None))
+    return monitoring.recognition_rollup(predicted)

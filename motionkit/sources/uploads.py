@@ -91,25 +91,23 @@ def _normalise(samples: Column) -> Column:
     return F.transform(samples, element)
 
 
-def parse_uploads(bodies: DataFrame) -> DataFrame:
-    """Judge and decode every upload body.
-
-    Input columns: upload_id, endpoint, received_at, body.
-    Output: upload_id, endpoint, received_at, status, n_samples and samples, the
-    decoded array (fields in sample-table order, null unless status is ok).
-    """
+def _parsed(bodies: DataFrame, *extra: Column) -> DataFrame:
+    """One row per body: its identity, the VARIANT schema, the typed decode and the shape test."""
     bodies = spread_narrow_scan(bodies)
     variant = F.try_parse_json("body")
-    parsed = bodies.select(
+    return bodies.select(
         "upload_id",
         "endpoint",
         "received_at",
+        *extra,
         F.schema_of_variant(variant).alias("_schema"),
         F.from_json("body", JSON_ELEMENT_SCHEMA).alias("_raw"),
         (F.col("body").rlike(f"^{_JSON_SPACE}\\[") & F.col("body").rlike(f"\\]{_JSON_SPACE}$")).alias("_shape"),
     )
-    schema, raw = F.col("_schema"), F.col("_raw")
-    is_array = schema.isNotNull() & raw.isNotNull() & F.col("_shape")
+
+
+def _status(schema: Column, raw: Column, shape: Column) -> Column:
+    is_array = schema.isNotNull() & raw.isNotNull() & shape
     is_empty = is_array & (schema == "ARRAY<VOID>") & (F.size(raw) == 0)
     is_ok = (
         is_array
@@ -118,7 +116,19 @@ def parse_uploads(bodies: DataFrame) -> DataFrame:
         & _types_allowed(schema)
         & _values_in_range(raw)
     )
-    status = F.when(is_empty, STATUS_EMPTY).when(is_ok, STATUS_OK).otherwise(STATUS_REJECTED)
+    return F.when(is_empty, STATUS_EMPTY).when(is_ok, STATUS_OK).otherwise(STATUS_REJECTED)
+
+
+def parse_uploads(bodies: DataFrame) -> DataFrame:
+    """Judge and decode every upload body.
+
+    Input columns: upload_id, endpoint, received_at, body.
+    Output: upload_id, endpoint, received_at, status, n_samples and samples, the
+    decoded array (fields in sample-table order, null unless status is ok).
+    """
+    parsed = _parsed(bodies)
+    schema, raw = F.col("_schema"), F.col("_raw")
+    status = _status(schema, raw, F.col("_shape"))
     return parsed.select(
         "upload_id",
         "endpoint",
@@ -129,6 +139,39 @@ def parse_uploads(bodies: DataFrame) -> DataFrame:
     )
 
 
+# Outcome of a body, in the order the checks apply; the first failing check names it.
+OUTCOME_OK = STATUS_OK
+OUTCOME_EMPTY = "empty"              # a valid array without elements
+OUTCOME_MALFORMED = "malformed"      # not strict JSON: cut off, bare NaN or Infinity tokens, stray commas
+OUTCOME_NOT_ARRAY = "not_array"      # valid JSON, but the body is not an array
+OUTCOME_NOT_OBJECT = "not_object"    # an element is not a JSON object (null included)
+OUTCOME_WRONG_TYPE = "wrong_type"    # a known field holds a string, boolean, object, array, or a fraction for an integer
+OUTCOME_OUT_OF_RANGE = "out_of_range"  # a 32-bit field overflows or an axis value is not finite
+
+
+def upload_outcomes(bodies: DataFrame) -> DataFrame:
+    """Every upload with its outcome: ``ok`` or the reason it was set aside, and its size.
+
+    Columns: upload_id, endpoint, received_at, outcome, n_bytes. Uses the parse and
+    the rules of :func:`parse_uploads`, so the outcome is ``ok`` exactly when the
+    status is. No row is filtered on the outcome, which keeps the parse from being
+    copied into a pushed-down predicate.
+    """
+    parsed = _parsed(bodies, F.octet_length("body").cast("long").alias("n_bytes"))
+    schema, raw, shape = F.col("_schema"), F.col("_raw"), F.col("_shape")
+    status = _status(schema, raw, shape)
+    outcome = (
+        F.when(status == STATUS_OK, OUTCOME_OK)
+        .when(status == STATUS_EMPTY, OUTCOME_EMPTY)
+        .when(schema.isNull(), OUTCOME_MALFORMED)
+        .when(~schema.startswith("ARRAY<") | ~shape, OUTCOME_NOT_ARRAY)
+        .when(~schema.startswith("ARRAY<OBJECT<") | F.exists(raw, lambda e: e.isNull()), OUTCOME_NOT_OBJECT)
+        .when(~_types_allowed(schema), OUTCOME_WRONG_TYPE)
+        .otherwise(OUTCOME_OUT_OF_RANGE)
+    )
+    return parsed.select("upload_id", "endpoint", "received_at", outcome.alias("outcome"), "n_bytes")
+
+
 def validate_uploads(bodies: DataFrame) -> DataFrame:
     """One row per upload: upload_id, endpoint, status ('ok', 'empty', 'rejected'), n_samples."""
     return parse_uploads(bodies).select("upload_id", "endpoint", "status", "n_samples")
