@@ -137,3 +137,25 @@ def test_recognition_rollup_shares(spark):
     assert got == {
         (1, base, 0): (3, 0.75), (1, base, 2): (1, 0.25), (1, base + hour, 1): (1, 1.0), (2, base, None): (2, 1.0),
     }
+
+
+def test_recognize_by_device_equals_rollup_of_recognized_windows(spark, data_root):
+    from motionkit import jobs
+
+    data_dir = os.path.join(data_root, "sf0.001")
+    windows = jobs.recognize_uploads(spark, data_dir).collect()
+    heads = {r["upload_id"]: r["imei"]
+             for r in jobs.read_uploads(spark, data_dir).where("pos = 0").select("upload_id", "imei").collect()}
+    counts = defaultdict(int)
+    for w in windows:
+        start = w["window_start"]
+        counts[(heads[w["upload_id"]], start - start % 3_600_000, w["prediction"])] += 1
+    totals = defaultdict(int)
+    for (imei, hour, _), n in counts.items():
+        totals[(imei, hour)] += n
+    got = {(r["imei"], r["hour_start"], r["prediction"]): (r["n_windows"], r["share"])
+           for r in jobs.recognize_by_device(spark, data_dir).collect()}
+    assert set(got) == set(counts)
+    for key, n in counts.items():
+        assert got[key][0] == n
+        assert math.isclose(got[key][1], n / totals[key[:2]])
