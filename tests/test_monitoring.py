@@ -159,3 +159,21 @@ def test_recognize_by_device_equals_rollup_of_recognized_windows(spark, data_roo
     for key, n in counts.items():
         assert got[key][0] == n
         assert math.isclose(got[key][1], n / totals[key[:2]])
+
+
+def test_report_days_are_utc_whatever_the_session_zone(spark):
+    midnight = dt.datetime(2026, 10, 5, tzinfo=dt.timezone.utc)
+    before = int(midnight.timestamp() * 1000) - 1
+    features = spark.createDataFrame(_feature_rows([(1, 0, before, 9.0), (1, 0, before + 1, 9.0)]), FEATURE_SCHEMA)
+    bodies = spark.createDataFrame(
+        [("a", "data", midnight - dt.timedelta(microseconds=1), "[]"), ("b", "data", midnight, "[]")],
+        "upload_id string, endpoint string, received_at timestamp, body string")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        drift_days = sorted(r["day"] for r in monitoring.device_feature_drift(features).collect())
+        report_days = sorted(r["day"] for r in monitoring.upload_outcome_report(bodies).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert drift_days == [dt.date(2026, 10, 4), dt.date(2026, 10, 5)]
+    assert report_days == [dt.date(2026, 10, 4), dt.date(2026, 10, 5)]
