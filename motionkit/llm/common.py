@@ -7,8 +7,10 @@ back by key: repeated rows and repeated or missing document ids need no special
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable
 
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +23,12 @@ NON_WORD_CLASS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
+def send_with_tasks(module: str) -> None:
+    """Send a module's functions with the tasks that run them, so that executors work
+    without this package installed."""
+    cloudpickle.register_pickle_by_value(sys.modules[module])
+
+
 def settled(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a fresh folder that all executors share and read it back.
 
