@@ -34,8 +34,9 @@ PeakSignal = Callable[[DataFrame], Column]
 
 
 def truncated_x(df: DataFrame) -> Column:
-    """Default peak signal: x truncated towards zero to an integer."""
-    return df["x"].cast("long")
+    """Default peak signal: x truncated towards zero. From 2^53 on every float is whole."""
+    x = df["x"].cast("double")
+    return F.when(F.abs(x) < 2.0**53, x.cast("long").cast("double")).otherwise(x)
 
 
 def plain_y(df: DataFrame) -> Column:

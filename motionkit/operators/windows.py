@@ -48,15 +48,15 @@ def windowed_elements(uploads: DataFrame, params: Params = DEFAULT_PARAMS, with_
     partitioned by upload_id. Repeated elements stay separate rows."""
     carry = ["t0", "tmax"] + (["first_ts"] + [f"head_{c}" for c in HEAD_COLUMNS] if with_head else [])
     elements = explode_samples(with_upload_bounds(uploads), *carry)
-    offset = F.col("timestamp") - F.col("t0")
-    window_start = F.col("t0") + (offset - F.pmod(offset, F.lit(params.window_ms))).cast("long")
+    # remainders first: the span between two timestamps may not fit 64 bits
+    width = F.lit(params.window_ms)
+    into_window = F.pmod(F.pmod("timestamp", width) - F.pmod("t0", width), width)
+    window_start = (F.col("timestamp") - into_window).cast("long")
     tagged = elements.withColumn("window_start", window_start)
     # written null-safe so that Spark infers no not-null filter on tmax: such a filter
     # would be pushed below the explode and re-run the whole JSON parse to evaluate it
-    keep = F.coalesce(F.col("window_start") < F.col("tmax") - params.min_tail_ms, F.lit(False))
-    kept = tagged.where(keep)
-    # one exchange for everything keyed by the upload
-    return kept.repartition("upload_id")
+    keep = F.coalesce(F.col("window_start") < F.try_subtract("tmax", F.lit(params.min_tail_ms)), F.lit(False))
+    return tagged.where(keep)
 
 
 def upload_windows(uploads: DataFrame, params: Params = DEFAULT_PARAMS) -> DataFrame:
@@ -65,7 +65,7 @@ def upload_windows(uploads: DataFrame, params: Params = DEFAULT_PARAMS) -> DataF
     return elements.groupBy("upload_id", "window_start").agg(F.count(F.lit(1)).cast("int").alias("n_samples")).select(
         "upload_id",
         "window_start",
-        (F.col("window_start") + params.window_ms).alias("window_end"),
+        F.try_add("window_start", F.lit(params.window_ms)).alias("window_end"),
         "n_samples",
     )
 
@@ -74,9 +74,9 @@ def stamp_windows(windows: DataFrame, params: Params = DEFAULT_PARAMS) -> DataFr
     """Add timestamp_start / timestamp_stop: first_ts + window_ms * rank of the window
     among its upload's kept windows. ``windows`` needs upload_id, window_start, first_ts."""
     k = F.row_number().over(Window.partitionBy("upload_id").orderBy("window_start")) - 1
-    start = F.col("first_ts") + k * params.window_ms
+    start = F.try_add("first_ts", k * params.window_ms)  # null beyond 64 bits
     return windows.withColumn("timestamp_start", start.cast("long")).withColumn(
-        "timestamp_stop", (F.col("timestamp_start") + params.window_ms).cast("long")
+        "timestamp_stop", F.try_add("timestamp_start", F.lit(params.window_ms)).cast("long")
     )
 
 

@@ -142,9 +142,12 @@ def load_or_train(algorithm: str, samples: DataFrame, features: DataFrame, store
     _, model = store.load_latest(algorithm)
     if model is not None:
         return "loaded", model
-    retrain_models(samples, features, store, params)
-    _, model = store.load_latest(algorithm)
-    return ("trained", model) if model is not None else (None, None)
+    _, _, models, data = _fit_all(training_rows(samples, features, params), params, (algorithm,))
+    if not models:
+        return None, None
+    store.save(algorithm, models[algorithm])
+    data.unpersist()
+    return "trained", models[algorithm]
 
 
 def classify_stored_features(features: DataFrame, algorithm: str, model, params: Params = DEFAULT_PARAMS) -> DataFrame:

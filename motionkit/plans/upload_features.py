@@ -23,7 +23,7 @@ def upload_window_features(uploads: DataFrame, params: Params = DEFAULT_PARAMS,
     feats = window_features(elements, UPLOAD_KEY, peak_signal, params)
     return feats.select(
         *UPLOAD_KEY,
-        (F.col("window_start") + params.window_ms).alias("window_end"),
+        F.try_add("window_start", F.lit(params.window_ms)).alias("window_end"),
         "n_samples",
         *FEATURE_COLUMNS,
         "n_peaks",

@@ -24,7 +24,6 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motionkit.functions.partitioning import spread_narrow_scan
 from motionkit.schemas import (
     JSON_ELEMENT_SCHEMA,
     JSON_FLOAT_FIELDS,
@@ -37,18 +36,33 @@ STATUS_OK = "ok"
 STATUS_EMPTY = "empty"
 STATUS_REJECTED = "rejected"
 
+#: Levels of nesting inside unknown fields that the type check sees through.
+_NESTING = 6
 _JSON_SPACE = "[ \\t\\r\\n]*"
 _INTEGER_TYPES = "(BIGINT|INT|SMALLINT|TINYINT|VOID)"
 _NUMBER_TYPES = "(BIGINT|INT|SMALLINT|TINYINT|DECIMAL|DOUBLE|FLOAT|VOID)"
 _INT32_MIN, _INT32_MAX = -(2**31), 2**31 - 1
 
 
-def _field_type(schema: Column, field: str) -> Column:
-    """JSON type of a top-level element field in a ``schema_of_variant`` string, '' if absent."""
-    return F.regexp_extract(schema, f"[<,] ?{field}: ([A-Z]+)", 1)
+def _element_fields(schema: Column) -> Column:
+    """The fields of an array's elements, from its ``schema_of_variant`` string.
+
+    Objects and arrays inside them are folded to one word, innermost first, so that a
+    field of a nested object is not taken for one of the element.
+    """
+    fields = F.regexp_extract(schema, "^ARRAY<OBJECT<(.*)>>$", 1)
+    for _ in range(_NESTING):
+        fields = F.regexp_replace(fields, "(OBJECT|ARRAY)<[^<>]*>", "NESTED")
+    return fields
+
+
+def _field_type(fields: Column, field: str) -> Column:
+    """JSON type of an element's field, '' if absent."""
+    return F.regexp_extract(fields, f"(?:^|, ){field}: ([A-Z]+)", 1)
 
 
 def _types_allowed(schema: Column) -> Column:
+    schema = _element_fields(schema)
     checks = [F.lit(True)]
     for field in JSON_LONG_FIELDS + JSON_INT_FIELDS:
         t = _field_type(schema, field)
@@ -92,15 +106,22 @@ def _normalise(samples: Column) -> Column:
 
 
 def _parsed(bodies: DataFrame, *extra: Column) -> DataFrame:
-    """One row per body: its identity, the VARIANT schema, the typed decode and the shape test."""
-    bodies = spread_narrow_scan(bodies)
-    variant = F.try_parse_json("body")
+    """One row per body: its identity, the VARIANT schema, the typed decode and the shape test.
+
+    The bodies are dealt by upload first: parsing then spreads over all tasks, and what
+    follows is keyed by upload and needs no further exchange. A JSON parser stops after
+    the first value; inside an object, anything that follows it makes the whole invalid.
+    """
+    bodies = bodies.repartition("upload_id")
+    wrapped = F.try_parse_json(F.concat(F.lit('{"v":'), "body", F.lit("}")))
+    inner = F.schema_of_variant(F.try_variant_get(wrapped, "$.v", "variant"))
+    nothing_else = F.schema_of_variant(wrapped) == F.concat(F.lit("OBJECT<v: "), inner, F.lit(">"))
     return bodies.select(
         "upload_id",
         "endpoint",
         "received_at",
         *extra,
-        F.schema_of_variant(variant).alias("_schema"),
+        F.when(nothing_else, inner).alias("_schema"),
         F.from_json("body", JSON_ELEMENT_SCHEMA).alias("_raw"),
         (F.col("body").rlike(f"^{_JSON_SPACE}\\[") & F.col("body").rlike(f"\\]{_JSON_SPACE}$")).alias("_shape"),
     )
@@ -178,8 +199,8 @@ def validate_uploads(bodies: DataFrame) -> DataFrame:
 
 
 def rejected_uploads(uploads: DataFrame) -> DataFrame:
-    """Quarantine view of parsed uploads: every upload that is not ok, with its status."""
-    return uploads.where(F.col("status") != STATUS_OK).select("upload_id", "endpoint", "received_at", "status")
+    """Quarantine view of parsed uploads: the rejected ones. Empty uploads are valid."""
+    return uploads.where(F.col("status") == STATUS_REJECTED).select("upload_id", "endpoint", "received_at", "status")
 
 
 def explode_samples(uploads: DataFrame, *carry: str) -> DataFrame:
@@ -250,13 +271,15 @@ def read_upload_files(spark: SparkSession, root: str) -> DataFrame:
 def stream_upload_files(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming read of upload files as they land under ``root``, oldest first.
 
-    A file is one row, so a micro-batch never splits an upload.
+    A file is one row, so a micro-batch never splits an upload. No file is too old to be
+    read: uploads arrive days or weeks late.
     """
     reader = (
         spark.readStream.format("text")
         .option("wholetext", True)
         .option("recursiveFileLookup", True)
         .option("latestFirst", False)
+        .option("maxFileAge", "36500d")
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
