@@ -80,7 +80,7 @@ def sketch(hashes: np.ndarray, owner: np.ndarray, n_texts: int, weights: np.ndar
             arrival += np.uint64(0x9E3779B97F4A7C15)
             random = _mix(hashes + arrival)
             step = -np.log((np.float32(0.5) + (random >> np.uint64(40)).astype(np.float32)) / np.float32(1 << 24))
-            time = time + (step if weights is None else step / weights)
+            time = time + (step if weights is None else (step / weights).astype(np.float32))
             register = owner * registers + ((random & np.uint64(0xFFFFFF)) % np.uint64(registers)).astype(np.int64)
             value = (time.view(np.uint32).astype(np.uint64) << np.uint64(32)) | (hashes & np.uint64(0xFFFFFFFF))
             np.minimum.at(first, register, value)
