@@ -26,6 +26,8 @@ send_with_tasks(__name__)
 
 VOCABULARY = "word_bpe_49k.json"
 END_ID = 1
+MARK = "\x01"
+WORDS_A_CALL = 1000
 FILE_OPTIONS = {
     "parquet.writer.version": "PARQUET_2_0",
     "parquet.block.size": str(32 << 20),
@@ -37,6 +39,24 @@ FILE_OPTIONS = {
 CHUNK_BYTES = 8 << 20
 
 
+def _encode_words(tokenizer: Tokenizer, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of all words in a row, and how many each has.
+
+    Many words are encoded in one call, with a control character between them that is one
+    id of its own; that saves most of the time and memory that separate calls take.
+    """
+    mark = tokenizer.encode(MARK, add_special_tokens=False).ids
+    if len(mark) == 1 and not any(MARK in word for word in words):
+        joined = [f" {MARK} ".join(words[k : k + WORDS_A_CALL]) for k in range(0, len(words), WORDS_A_CALL)]
+        encoded = tokenizer.encode_batch_fast(joined, add_special_tokens=False)
+        ids = np.concatenate([np.array(e.ids + mark, np.int32) for e in encoded])
+        ends = np.flatnonzero(ids == mark[0])
+        return ids[ids != mark[0]], np.diff(ends, prepend=-1) - 1
+    single = [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+    lengths = np.array([len(ids) for ids in single])
+    return np.fromiter((i for ids in single for i in ids), np.int32, lengths.sum()), lengths
+
+
 def encode_texts(tokenizer: Tokenizer, texts: pa.Array, end_id: int) -> pa.ListArray:
     """Ids of each text and ``end_id``, as the tokenizer gives for the whole text.
 
@@ -45,9 +65,7 @@ def encode_texts(tokenizer: Tokenizer, texts: pa.Array, end_id: int) -> pa.ListA
     """
     words = pc.split_pattern_regex(texts, r"[ \t\n\r]+")
     coded = words.values.dictionary_encode() if len(words.values) else pa.array([""]).dictionary_encode()
-    encoded = tokenizer.encode_batch(coded.dictionary.to_pylist(), add_special_tokens=False)
-    lengths = np.array([len(e.ids) for e in encoded])
-    flat = np.fromiter((i for e in encoded for i in e.ids), np.int32, lengths.sum())
+    flat, lengths = _encode_words(tokenizer, coded.dictionary.to_pylist())
     starts = np.cumsum(lengths) - lengths
 
     ends = words.offsets.to_numpy().astype(np.int64)

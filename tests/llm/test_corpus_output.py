@@ -7,6 +7,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -14,7 +15,7 @@ from motionkit.llm.mixing import mix_documents, mixing_report
 from motionkit.llm.personal_data import KINDS, find_personal_data, label_by_patterns, pattern_spans, train_tagger
 from motionkit.llm.sequence_tagger import BiLstmCrf, encode_characters
 from motionkit.llm.sharding import sharding_report
-from motionkit.llm.token_files import END_ID, VOCABULARY, token_index, read_tokens, write_tokens
+from motionkit.llm.token_files import END_ID, VOCABULARY, encode_texts, token_index, read_tokens, write_tokens
 from motionkit.llm.url_filters import judge_urls
 
 
@@ -76,6 +77,14 @@ def test_token_files_round_trip(rows, make_documents, spark, tmp_path):
     assert {r.doc_id for r in read_tokens(spark, str(tmp_path / "tokens"), 10, 12).collect()} == {10, 11, 12}
 
 
+@pytest.mark.parametrize("odd", ["", "\x01", "a\x01b \x01 c"])
+def test_word_by_word_encoding_equals_whole_texts(odd):
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
+    texts = ["a<|endoftext|>b  ΑΣ Σ. don't é x\u0301 y İ \x0b\x85 123 ½ 中文 I'LL ﬁ\n\n", "", "  ", "word " * 3000, odd]
+    expected = [[*tokenizer.encode(t, add_special_tokens=False).ids, END_ID] for t in texts]
+    assert encode_texts(tokenizer, pa.array(texts), END_ID).to_pylist() == expected
+
+
 def test_tagger_gradients():
     rng = np.random.default_rng(1)
     model, codes, tags = BiLstmCrf(3, 4), rng.integers(0, 5, (2, 6)), rng.integers(0, 3, (2, 6))
