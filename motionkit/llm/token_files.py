@@ -28,6 +28,9 @@ VOCABULARY = "word_bpe_49k.json"
 END_ID = 1
 MARK = "\x01"
 WORDS_A_CALL = 1000
+#: A Latin letter and the full stop or comma after it. Letters that normalisation can take
+#: apart are left out, as their last part may join the full stop.
+LETTER_THEN_STOP = r"([A-Za-z\x{C0}-\x{D6}\x{D8}-\x{F6}\x{F8}-\x{12F}\x{131}-\x{17F}])([.,])"
 FILE_OPTIONS = {
     "parquet.writer.version": "PARQUET_2_0",
     "parquet.block.size": str(32 << 20),
@@ -39,43 +42,77 @@ FILE_OPTIONS = {
 CHUNK_BYTES = 8 << 20
 
 
-def _encode_words(tokenizer: Tokenizer, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+def _word_ends(tokenizer: Tokenizer) -> np.ndarray:
+    """Which ids end a word; none where the vocabulary does not mark word ends."""
+    ends = np.zeros(tokenizer.get_vocab_size(), bool)
+    suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+    if suffix:
+        ends[[i for token, i in tokenizer.get_vocab(with_added_tokens=False).items() if token.endswith(suffix)]] = True
+    return ends
+
+
+def _encode_joined(tokenizer: Tokenizer, words: pa.Array, between: str) -> list[np.ndarray]:
+    """Ids of many words in few calls, which saves most of the time and memory of separate calls."""
+    calls = pa.array(np.append(np.arange(0, len(words), WORDS_A_CALL), len(words)), pa.int32())
+    joined = pc.binary_join(pa.ListArray.from_arrays(calls, words), between).to_pylist()
+    return [np.array(e.ids, np.int32) for e in tokenizer.encode_batch_fast(joined, add_special_tokens=False)]
+
+
+def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all words in a row, and how many each has.
 
-    Many words are encoded in one call, with a control character between them that is one
-    id of its own; that saves most of the time and memory that separate calls take.
+    A control character stands between the words, one id of its own that shows where each ends.
     """
     mark = tokenizer.encode(MARK, add_special_tokens=False).ids
-    if len(mark) == 1 and not any(MARK in word for word in words):
-        joined = [f" {MARK} ".join(words[k : k + WORDS_A_CALL]) for k in range(0, len(words), WORDS_A_CALL)]
-        encoded = tokenizer.encode_batch_fast(joined, add_special_tokens=False)
-        ids = np.concatenate([np.array(e.ids + mark, np.int32) for e in encoded])
+    if len(mark) == 1 and not pc.any(pc.match_substring(words, MARK)).as_py():
+        ids = np.concatenate([part for found in _encode_joined(tokenizer, words, f" {MARK} ") for part in (found, mark)] or [[]])
         ends = np.flatnonzero(ids == mark[0])
-        return ids[ids != mark[0]], np.diff(ends, prepend=-1) - 1
-    single = [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        return ids[ids != mark[0]].astype(np.int32), np.diff(ends, prepend=-1) - 1
+    single = [e.ids for e in tokenizer.encode_batch_fast(words.to_pylist(), add_special_tokens=False)]
     lengths = np.array([len(ids) for ids in single])
     return np.fromiter((i for ids in single for i in ids), np.int32, lengths.sum()), lengths
 
 
+def _encode_distinct(tokenizer: Tokenizer, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """As :func:`_encode_words`; words of letters alone need no marks if their last ids show it."""
+    letters = pc.match_substring_regex(words, r"^\p{L}+$")
+    plain = words.filter(letters)
+    ids = np.concatenate([*_encode_joined(tokenizer, plain, " "), np.empty(0, np.int32)])
+    ends = np.flatnonzero(_word_ends(tokenizer)[ids])
+    if len(ends) != len(plain):  # a letter that the tokenizer takes apart, or no marked word ends
+        return _encode_words(tokenizer, words)
+    others, other_lengths = _encode_words(tokenizer, words.filter(pc.invert(letters)))
+    place = np.argsort(np.concatenate([np.flatnonzero(letters), np.flatnonzero(pc.invert(letters))]))
+    lengths = np.concatenate([np.diff(ends, prepend=-1), other_lengths]).astype(np.int64)
+    return _spread(np.concatenate([ids, others]), lengths, place)[0], lengths[place]
+
+
+def _spread(ids: np.ndarray, lengths: np.ndarray, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of ``units`` in a row, and where each one's begin, the end included."""
+    count = lengths[units]
+    before = np.concatenate(([0], np.cumsum(count)))
+    starts = np.cumsum(lengths) - lengths
+    return ids[np.repeat(starts[units] - before[:-1], count) + np.arange(before[-1])], before
+
+
 def encode_texts(tokenizer: Tokenizer, texts: pa.Array, end_id: int) -> pa.ListArray:
     """Ids of each text and ``end_id``, as the tokenizer gives for the whole text.
 
-    The tokenizer drops white space and never merges across it, so each distinct word is
-    encoded once and its ids are copied to where it stands.
+    The tokenizer drops white space, never merges across it, nor a Latin letter with the full
+    stop or comma after it. So each distinct word is encoded once, without these, and its ids are
+    copied to where it stands.
     """
-    words = pc.split_pattern_regex(texts, r"[ \t\n\r]+")
-    coded = words.values.dictionary_encode() if len(words.values) else pa.array([""]).dictionary_encode()
-    flat, lengths = _encode_words(tokenizer, coded.dictionary.to_pylist())
-    starts = np.cumsum(lengths) - lengths
-
-    ends = words.offsets.to_numpy().astype(np.int64)
-    at = coded.indices.to_numpy()[: ends[-1] - ends[0]]
-    count = lengths[at]
-    before = np.concatenate(([0], np.cumsum(count)))
-    text_ends = before[ends - ends[0]]
-    source = np.repeat(starts[at] - before[:-1], count) + np.arange(before[-1])
+    words = pc.ascii_split_whitespace(texts)
+    coded = words.values.dictionary_encode()
+    parts = pc.split_pattern(pc.replace_substring_regex(coded.dictionary, LETTER_THEN_STOP, r"\1 \2"), " ")
+    pieces = parts.values.dictionary_encode()
+    ids, before = _spread(*_encode_distinct(tokenizer, pieces.dictionary), pieces.indices.to_numpy())
+    lengths = np.diff(before[parts.offsets.to_numpy()])
+
+    ids, before = _spread(ids, lengths, coded.indices.to_numpy())
+    text_ends = before[words.offsets.to_numpy()]
     out = np.full(before[-1] + len(texts), end_id, np.int32)
-    out[np.arange(before[-1]) + np.repeat(np.arange(len(texts)), np.diff(text_ends))] = flat[source]
+    out[np.arange(before[-1]) + np.repeat(np.arange(len(texts)), np.diff(text_ends))] = ids
     return pa.ListArray.from_arrays(pa.array((text_ends + np.arange(len(texts) + 1)).astype(np.int32)), pa.array(out))
 
 

@@ -81,6 +81,8 @@ def test_token_files_round_trip(rows, make_documents, spark, tmp_path):
 def test_word_by_word_encoding_equals_whole_texts(odd):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
     texts = ["a<|endoftext|>b  ΑΣ Σ. don't é x\u0301 y İ \x0b\x85 123 ½ 中文 I'LL ﬁ\n\n", "", "  ", "word " * 3000, odd]
+    # Made-up edge cases: letters that lower-casing takes apart, accents written apart, control characters.
+    texts = [*texts, "\u0130, a.b ,.", "E\u0301t. \u0301,", "<|endoftext|>. x", "it's. 3.5,a", "a\x1cb\x85c\x0b\x0cd", "x\x01y, z"]
     expected = [[*tokenizer.encode(t, add_special_tokens=False).ids, END_ID] for t in texts]
     assert encode_texts(tokenizer, pa.array(texts), END_ID).to_pylist() == expected
 
