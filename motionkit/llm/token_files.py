@@ -39,7 +39,7 @@ FILE_OPTIONS = {
     "parquet.enable.dictionary#place": "false",
 }
 #: Bytes of text that are encoded at a time, which bounds a task's memory.
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 4 << 20
 
 
 def _word_ends(tokenizer: Tokenizer) -> np.ndarray:
@@ -55,7 +55,8 @@ def _encode_joined(tokenizer: Tokenizer, words: pa.Array, between: str) -> list[
     """Ids of many words in few calls, which saves most of the time and memory of separate calls."""
     calls = pa.array(np.append(np.arange(0, len(words), WORDS_A_CALL), len(words)), pa.int32())
     joined = pc.binary_join(pa.ListArray.from_arrays(calls, words), between).to_pylist()
-    return [np.array(e.ids, np.int32) for e in tokenizer.encode_batch_fast(joined, add_special_tokens=False)]
+    # One call at a time: what the tokenizer returns takes many times the memory of the ids.
+    return [np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int32) for text in joined]
 
 
 def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
