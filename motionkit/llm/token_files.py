@@ -39,10 +39,10 @@ FILE_OPTIONS = {
     "parquet.enable.dictionary#place": "false",
 }
 #: Bytes of text that are encoded at a time, which bounds a task's memory.
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 6 << 20
 
 
-def _word_ends(tokenizer: Tokenizer) -> np.ndarray:
+def word_ends(tokenizer: Tokenizer) -> np.ndarray:
     """Which ids end a word; none where the vocabulary does not mark word ends."""
     ends = np.zeros(tokenizer.get_vocab_size(), bool)
     suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
@@ -74,12 +74,12 @@ def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> tuple[np.ndarray, np
     return np.fromiter((i for ids in single for i in ids), np.int32, lengths.sum()), lengths
 
 
-def _encode_distinct(tokenizer: Tokenizer, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _encode_distinct(tokenizer: Tokenizer, words: pa.Array, ends_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """As :func:`_encode_words`; words of letters alone need no marks if their last ids show it."""
     letters = pc.match_substring_regex(words, r"^\p{L}+$")
     plain = words.filter(letters)
     ids = np.concatenate([*_encode_joined(tokenizer, plain, " "), np.empty(0, np.int32)])
-    ends = np.flatnonzero(_word_ends(tokenizer)[ids])
+    ends = np.flatnonzero(ends_word[ids])
     if len(ends) != len(plain):  # a letter that the tokenizer takes apart, or no marked word ends
         return _encode_words(tokenizer, words)
     others, other_lengths = _encode_words(tokenizer, words.filter(pc.invert(letters)))
@@ -96,18 +96,19 @@ def _spread(ids: np.ndarray, lengths: np.ndarray, units: np.ndarray) -> tuple[np
     return ids[np.repeat(starts[units] - before[:-1], count) + np.arange(before[-1])], before
 
 
-def encode_texts(tokenizer: Tokenizer, texts: pa.Array, end_id: int) -> pa.ListArray:
+def encode_texts(tokenizer: Tokenizer, texts: pa.Array, end_id: int, ends_word: np.ndarray | None = None) -> pa.ListArray:
     """Ids of each text and ``end_id``, as the tokenizer gives for the whole text.
 
     The tokenizer drops white space, never merges across it, nor a Latin letter with the full
     stop or comma after it. So each distinct word is encoded once, without these, and its ids are
-    copied to where it stands.
+    copied to where it stands. ``ends_word`` is what :func:`word_ends` gives, for repeated calls.
     """
+    ends_word = word_ends(tokenizer) if ends_word is None else ends_word
     words = pc.ascii_split_whitespace(texts)
     coded = words.values.dictionary_encode()
     parts = pc.split_pattern(pc.replace_substring_regex(coded.dictionary, LETTER_THEN_STOP, r"\1 \2"), " ")
     pieces = parts.values.dictionary_encode()
-    ids, before = _spread(*_encode_distinct(tokenizer, pieces.dictionary), pieces.indices.to_numpy())
+    ids, before = _spread(*_encode_distinct(tokenizer, pieces.dictionary, ends_word), pieces.indices.to_numpy())
     lengths = np.diff(before[parts.offsets.to_numpy()])
 
     ids, before = _spread(ids, lengths, coded.indices.to_numpy())
@@ -120,6 +121,7 @@ def encode_texts(tokenizer: Tokenizer, texts: pa.Array, end_id: int) -> pa.ListA
 def _encoder(model: str, end_id: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = Tokenizer.from_str(model)
+        ends_word = word_ends(tokenizer)
         for batch in batches:
             size = np.cumsum(pc.binary_length(batch.column("text")).to_numpy())
             start = 0
@@ -127,7 +129,7 @@ def _encoder(model: str, end_id: int) -> Callable[[Iterator[pa.RecordBatch]], It
                 done = size[start - 1] if start else 0
                 stop = max(start + 1, int(np.searchsorted(size, done + CHUNK_BYTES, side="right")))
                 part = batch.slice(start, stop - start)
-                tokens = encode_texts(tokenizer, part.column("text"), end_id)
+                tokens = encode_texts(tokenizer, part.column("text"), end_id, ends_word)
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("place"), tokens], ["doc_id", "place", "tokens"])
                 start = stop
     return encode
