@@ -10,7 +10,9 @@ Texts that agree in a band of registers are candidates. A bucket is sorted by th
 the sketch, so that alike texts are neighbours, and each text is paired with the most
 similar text of another class near it, before and after. Pairs are verified on the whole
 shingle sets. This repeats with the classes found so far until no link is added: work per
-round is linear in the texts, however many share a bucket.
+round is linear in the texts, however many share a bucket. What then is left are buckets
+that hold more than one class. There every text outside the largest class is compared with
+the whole bucket, in blocks, so that no candidate is missed for being far away in the order.
 """
 
 from __future__ import annotations
@@ -37,6 +39,8 @@ REGISTERS = BANDS * ROWS
 SKETCH_FLOOR = 0.64
 #: How far apart in a sorted bucket two texts are compared.
 REACH = 32
+#: Texts in a block, about, where the rest of a bucket is compared block by block.
+BLOCK = 256
 #: Shingles that are sketched at a time, which bounds a task's memory.
 CHUNK = 1_000_000
 
@@ -148,6 +152,51 @@ def _nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([ids.take(pa.array(one)), ids.take(pa.array(partner[side, one]))], ["a", "b"])
 
 
+def _near_in_order(labelled: DataFrame) -> DataFrame:
+    """Candidates (``a``, ``b``) among neighbours in the sorted buckets."""
+    spread = labelled.repartitionByRange("bucket", "marks", "id").sortWithinPartitions("bucket", "marks", "id")
+    return spread.mapInArrow(_nearest, "a string, b string")
+
+
+def _compare_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All pairs between two blocks (``some``, ``others``) that differ in class and agree in enough registers."""
+
+    def unpack(block: pa.StructArray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        marks = np.frombuffer(b"".join(block.field("marks").to_pylist()), np.uint32).reshape(-1, REGISTERS)
+        return block.field("id"), block.field("root").to_numpy(zero_copy_only=False), marks.astype(np.uint8)
+
+    for batch in batches:
+        left, right = [], []
+        for some, others in zip(batch.column("some"), batch.column("others")):
+            (ids, roots, marks), (other_ids, other_roots, other_marks) = unpack(some.values), unpack(others.values)
+            for row in range(len(ids)):
+                alike = (other_marks == marks[row]).mean(axis=1, dtype=np.float32) >= SKETCH_FLOOR
+                partners = np.flatnonzero(alike & (other_roots != roots[row]))
+                left.append(ids.take(pa.array(np.full(len(partners), row))))
+                right.append(other_ids.take(pa.array(partners)))
+        if left:
+            yield pa.RecordBatch.from_arrays([pa.concat_arrays(left), pa.concat_arrays(right)], ["a", "b"])
+
+
+def _rest_of_buckets(labelled: DataFrame) -> DataFrame:
+    """Candidates (``a``, ``b``) between the classes that share a bucket.
+
+    Texts of a bucket's largest class are not compared with each other, so a large group
+    of copies costs one pass for each block of texts that are not in it.
+    """
+    classes = labelled.groupBy("bucket", "root").agg(F.count("*").alias("n"))
+    mixed = classes.groupBy("bucket").agg(F.sum("n").alias("size"), F.max(F.struct("n", "root")).alias("largest"))
+    mixed = settled(mixed.where("size > largest.n").select("bucket", "size", F.col("largest.root").alias("main")), "mixed-buckets")
+    rows = labelled.join(mixed, "bucket")
+    block = F.pmod(F.xxhash64("id"), F.ceil(F.col("size") / BLOCK)).alias("block")
+
+    def blocks(part: DataFrame, name: str) -> DataFrame:
+        return part.groupBy("bucket", block).agg(F.collect_list(F.struct("id", "root", "marks")).alias(name)).drop("block")
+
+    met = blocks(rows.where("root != main"), "some").join(blocks(rows, "others"), "bucket")
+    return met.select("some", "others").mapInArrow(_compare_blocks, "a string, b string")
+
+
 def link_texts(docs: DataFrame) -> DataFrame:
     """(``id``, ``root``): the class of every text that is similar to a different text.
 
@@ -165,23 +214,27 @@ def link_texts(docs: DataFrame) -> DataFrame:
     sets = settled(sets.groupBy("id").agg(F.min("text").alias("text"))
                    .select("id", F.array_distinct(shingles(F.col("text"))).alias("shingles")), "shingle-sets")
 
+    left, right = sets.toDF("a", "a_set"), sets.toDF("b", "b_set")
+    common = F.size(F.array_intersect("a_set", "b_set"))
+    similar = common >= SIMILARITY * (F.size("a_set") + F.size("b_set") - common)
+
     spark = docs.sparkSession
     classes = spark.createDataFrame([], "id string, root string")
     links = tested = spark.createDataFrame([], "a string, b string")
-    while True:
+    searches = [_near_in_order, _rest_of_buckets]
+    while searches:
         labelled = members.join(classes, "id", "left").withColumn("root", F.coalesce("root", "id"))
-        spread = labelled.repartitionByRange("bucket", "marks", "id").sortWithinPartitions("bucket", "marks", "id")
-        found = spread.mapInArrow(_nearest, "a string, b string")
+        found = searches[0](labelled)
         pairs = found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
         pairs = settled(pairs.join(tested, ["a", "b"], "left_anti"), "candidate-pairs")
-        left, right = sets.toDF("a", "a_set"), sets.toDF("b", "b_set")
-        common = F.size(F.array_intersect("a_set", "b_set"))
-        similar = common >= SIMILARITY * (F.size("a_set") + F.size("b_set") - common)
         new = settled(pairs.join(left, "a").join(right, "b").where(similar).select("a", "b"), "links")
-        if new.isEmpty():
-            return classes
-        links, tested = links.unionByName(new), tested.unionByName(pairs)
-        classes = settled(connected_components(links), "classes")
+        added = not new.isEmpty()
+        if added:
+            links, tested = links.unionByName(new), tested.unionByName(pairs)
+            classes = settled(connected_components(links), "classes")
+        if not added or searches[0] is _rest_of_buckets:  # the rest is complete after one pass
+            searches = searches[1:]
+    return classes
 
 
 def classify(docs: DataFrame) -> DataFrame:

@@ -7,11 +7,12 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from motionkit.llm.decontamination import contamination_report, drop_contaminated
 from motionkit.llm.line_dedup import line_dedup_report
-from motionkit.llm.near_dedup import keep_one_of_each, near_duplicate_classes, sketch
+from motionkit.llm.near_dedup import REGISTERS, SKETCH_FLOOR, _rest_of_buckets, keep_one_of_each, near_duplicate_classes, sketch
 from motionkit.llm.repeated_spans import repeated_spans_report
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -115,7 +116,6 @@ def test_near_duplicate_classes(texts, make_documents, save_table, spark):
 
 
 def test_sketch_estimates_weighted_similarity():
-    import numpy as np
 
     rng = np.random.default_rng(2)
     hashes = rng.integers(-(2**63), 2**63 - 1, 300)
@@ -126,3 +126,17 @@ def test_sketch_estimates_weighted_similarity():
     weights = np.where(np.isin(both, hashes[100:200]), 4.0, 1.0)
     marks = sketch(both, owner, 2, weights, registers=4000)
     assert abs((marks[0] == marks[1]).mean() - 400 / 600) < 0.03
+
+
+def test_no_candidate_between_classes_of_a_bucket_is_missed(spark):
+    rng = np.random.default_rng(3)
+    base = rng.integers(0, 1 << 32, REGISTERS, np.uint32)
+    rows = []
+    for i in range(700):  # bucket 0 takes several blocks; bucket 2 holds one class only
+        marks = np.where(rng.random(REGISTERS) < rng.uniform(0, 0.4), rng.integers(0, 1 << 32, REGISTERS, np.uint32), base)
+        bucket = 0 if i < 600 else 1 + i % 2
+        rows.append((f"t{i}", bucket, marks.astype(np.uint32), "r" if bucket == 2 or i % 5 else f"r{i % 3}"))
+    expected = {tuple(sorted((a, b))) for a, p, x, r in rows for b, q, y, s in rows
+                if p == q and r != s and (x.astype(np.uint8) == y.astype(np.uint8)).mean(dtype=np.float32) >= SKETCH_FLOOR}
+    labelled = spark.createDataFrame([(i, b, m.tobytes(), r) for i, b, m, r in rows], "id string, bucket long, marks binary, root string")
+    assert {tuple(sorted(r)) for r in _rest_of_buckets(labelled).collect()} == expected
