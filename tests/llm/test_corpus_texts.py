@@ -116,7 +116,6 @@ def test_near_duplicate_classes(texts, make_documents, save_table, spark):
 
 
 def test_sketch_estimates_weighted_similarity():
-
     rng = np.random.default_rng(2)
     hashes = rng.integers(-(2**63), 2**63 - 1, 300)
     both = np.concatenate([hashes[:200], hashes[100:]])
