@@ -91,6 +91,8 @@ def drop_common_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, batch
     places = hashed.select("k1", "k2", F.posexplode("lines").alias("at", "line")).join(common, "line", "left_semi")
     drops = (places.select("k1", "k2", "at").distinct().groupBy("k1", "k2")
              .agg(F.sort_array(F.collect_list("at")).alias("dropped")).withColumnsRenamed({"k1": "d1", "k2": "d2"}))
+    # Written first, so that the join can divide a text that very many documents hold.
+    drops = settled(drops, "dropped-lines")
     k1, k2 = text_keys(docs["text"])
     joined = docs.join(drops, (k1 == F.col("d1")) & (k2 == F.col("d2")), "left")
     lines = F.split(F.coalesce(docs["text"], F.lit("")), "\n")
