@@ -33,6 +33,12 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job itself made."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def new_workspace(spark: SparkSession, name: str) -> str:
     """A fresh folder below the checkpoint directory for one run of a job."""
     return f"{checkpoint_root(spark)}/motionkit/{name}-{uuid.uuid4().hex[:12]}"

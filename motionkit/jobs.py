@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motionkit.functions.checkpoints import new_workspace
+from motionkit.functions.checkpoints import new_workspace, reliable_checkpoint
 from motionkit.functions.features import plain_y
 from motionkit.ml import classifiers as clf
 from motionkit.ml.evaluation import feature_subsets as all_feature_subsets
@@ -29,7 +29,8 @@ from motionkit.plans import training
 from motionkit.plans import upload_features as uf
 from motionkit.schemas import FEATURE_COLUMNS
 from motionkit.sources import uploads as up
-from motionkit.sources.csv_exports import read_axis_csv
+from motionkit.sources.csv_exports import quarantined_axis_lines, read_axis_csv
+from motionkit.sources.quarantine import set_aside
 from motionkit.sources.tables import TableStore
 
 SAMPLES = "sample_store"
@@ -53,9 +54,13 @@ def validate_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     return up.validate_uploads(table(spark, data_dir, BODIES))
 
 
-def read_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One typed sample row per element of every ok upload."""
-    return up.read_uploads(table(spark, data_dir, BODIES))
+def read_uploads(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
+    """One typed sample row per element of every ok upload.
+
+    Rejected uploads are listed in the folder ``quarantine`` (default: a new one)."""
+    uploads = reliable_checkpoint(_uploads(spark, data_dir))
+    set_aside(up.rejected_uploads(uploads), quarantine or new_workspace(spark, "rejected-uploads"), ["upload_id"])
+    return up.decoded_samples(uploads)
 
 
 def upload_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -398,9 +403,13 @@ def upload_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_plans.upload_duplicate_report(_uploads(spark, data_dir), table(spark, data_dir, SAMPLES))
 
 
-def read_samples_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parsed rows of the three-axis CSV exports."""
-    return read_axis_csv(table(spark, data_dir, CSV))
+def read_samples_csv(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Parsed rows of the three-axis CSV exports.
+
+    Lines that do not parse go to the folder ``quarantine`` (default: a new one)."""
+    lines = table(spark, data_dir, CSV)
+    set_aside(quarantined_axis_lines(lines), quarantine or new_workspace(spark, "unparsed-lines"), ["path", "line_no"])
+    return read_axis_csv(lines)
 
 
 # ---- monitoring ----------------------------------------------------------------------------

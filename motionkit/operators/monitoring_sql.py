@@ -36,9 +36,9 @@ WITH bodies AS (
               AND coalesce(json_type(e, '$.age') = 'NULL' OR try_cast(json_extract_string(e, '$.age') AS INTEGER) IS NOT NULL, true)
               AND coalesce(json_type(e, '$.gender') = 'NULL' OR try_cast(json_extract_string(e, '$.gender') AS INTEGER) IS NOT NULL, true)
               AND coalesce(json_type(e, '$.activity') = 'NULL' OR try_cast(json_extract_string(e, '$.activity') AS INTEGER) IS NOT NULL, true)
-              AND coalesce(json_type(e, '$.x') = 'NULL' OR isfinite(try_cast(json_extract_string(e, '$.x') AS FLOAT)), true)
-              AND coalesce(json_type(e, '$.y') = 'NULL' OR isfinite(try_cast(json_extract_string(e, '$.y') AS FLOAT)), true)
-              AND coalesce(json_type(e, '$.z') = 'NULL' OR isfinite(try_cast(json_extract_string(e, '$.z') AS FLOAT)), true)) AS out_of_range
+              AND coalesce(json_type(e, '$.x') = 'NULL' OR isfinite(try_cast(json_extract_string(e, '$.x') AS DOUBLE)), true)
+              AND coalesce(json_type(e, '$.y') = 'NULL' OR isfinite(try_cast(json_extract_string(e, '$.y') AS DOUBLE)), true)
+              AND coalesce(json_type(e, '$.z') = 'NULL' OR isfinite(try_cast(json_extract_string(e, '$.z') AS DOUBLE)), true)) AS out_of_range
   FROM elements
 ), per_upload AS (
   SELECT upload_id, bool_or(not_object) AS any_not_object, bool_or(wrong_type) AS any_wrong_type,

@@ -38,9 +38,9 @@ WITH bodies AS (
          AND coalesce(t_age IN ('NULL', 'BIGINT', 'UBIGINT') AND (t_age = 'NULL' OR try_cast(json_extract_string(e, '$.age') AS INTEGER) IS NOT NULL), true)
          AND coalesce(t_gender IN ('NULL', 'BIGINT', 'UBIGINT') AND (t_gender = 'NULL' OR try_cast(json_extract_string(e, '$.gender') AS INTEGER) IS NOT NULL), true)
          AND coalesce(t_activity IN ('NULL', 'BIGINT', 'UBIGINT') AND (t_activity = 'NULL' OR try_cast(json_extract_string(e, '$.activity') AS INTEGER) IS NOT NULL), true)
-         AND coalesce(t_x IN ('NULL', 'BIGINT', 'UBIGINT', 'DOUBLE') AND (t_x = 'NULL' OR isfinite(try_cast(json_extract_string(e, '$.x') AS FLOAT))), true)
-         AND coalesce(t_y IN ('NULL', 'BIGINT', 'UBIGINT', 'DOUBLE') AND (t_y = 'NULL' OR isfinite(try_cast(json_extract_string(e, '$.y') AS FLOAT))), true)
-         AND coalesce(t_z IN ('NULL', 'BIGINT', 'UBIGINT', 'DOUBLE') AND (t_z = 'NULL' OR isfinite(try_cast(json_extract_string(e, '$.z') AS FLOAT))), true)
+         AND coalesce(t_x IN ('NULL', 'BIGINT', 'UBIGINT', 'DOUBLE') AND (t_x = 'NULL' OR isfinite(try_cast(json_extract_string(e, '$.x') AS DOUBLE))), true)
+         AND coalesce(t_y IN ('NULL', 'BIGINT', 'UBIGINT', 'DOUBLE') AND (t_y = 'NULL' OR isfinite(try_cast(json_extract_string(e, '$.y') AS DOUBLE))), true)
+         AND coalesce(t_z IN ('NULL', 'BIGINT', 'UBIGINT', 'DOUBLE') AND (t_z = 'NULL' OR isfinite(try_cast(json_extract_string(e, '$.z') AS DOUBLE))), true)
          AS valid
   FROM typed
 ), statuses AS (

@@ -42,6 +42,7 @@ _JSON_SPACE = "[ \\t\\r\\n]*"
 _INTEGER_TYPES = "(BIGINT|INT|SMALLINT|TINYINT|VOID)"
 _NUMBER_TYPES = "(BIGINT|INT|SMALLINT|TINYINT|DECIMAL|DOUBLE|FLOAT|VOID)"
 _INT32_MIN, _INT32_MAX = -(2**31), 2**31 - 1
+_FLOAT_MAX = (2 - 2**-23) * 2.0**127
 
 
 def _element_fields(schema: Column) -> Column:
@@ -77,30 +78,34 @@ def _types_allowed(schema: Column) -> Column:
 
 
 def _values_in_range(samples: Column) -> Column:
-    """Every element is an object, 32-bit fields fit, and axis values are finite floats."""
+    """Every element is an object and 32-bit fields fit. Any JSON number will do for an axis."""
 
     def element_ok(e: Column) -> Column:
         ok = e.isNotNull()
         for field in JSON_INT_FIELDS:
             v = e[field]
             ok = ok & (v.isNull() | v.between(_INT32_MIN, _INT32_MAX))
-        for field in JSON_FLOAT_FIELDS:
-            v = e[field]
-            ok = ok & (v.isNull() | (~F.isnan(v) & (F.abs(v) != F.lit(float("inf")))))
         return ok
 
     return F.forall(samples, element_ok)
 
 
 def _normalise(samples: Column) -> Column:
-    """Absent and null fields become 0; integer fields take the table's widths."""
+    """Absent and null fields become 0; integer fields take the table's widths. An axis value
+    beyond the range of a float, which decodes as infinite, becomes the largest float."""
 
     widths = {c: "long" for c in JSON_LONG_FIELDS}
     widths.update({c: "int" for c in JSON_INT_FIELDS})
     widths.update({c: "float" for c in JSON_FLOAT_FIELDS})
 
+    def value(e: Column, field: str) -> Column:
+        given = F.coalesce(e[field], F.lit(0))
+        if field in JSON_FLOAT_FIELDS:
+            given = F.greatest(F.lit(-_FLOAT_MAX), F.least(F.lit(_FLOAT_MAX), given))
+        return given.cast(widths[field]).alias(field)
+
     def element(e: Column) -> Column:
-        return F.struct(*[F.coalesce(e[c], F.lit(0)).cast(widths[c]).alias(c) for c in SAMPLE_COLUMNS])
+        return F.struct(*[value(e, c) for c in SAMPLE_COLUMNS])
 
     return F.transform(samples, element)
 
@@ -167,7 +172,7 @@ OUTCOME_MALFORMED = "malformed"      # not strict JSON: cut off, bare NaN or Inf
 OUTCOME_NOT_ARRAY = "not_array"      # valid JSON, but the body is not an array
 OUTCOME_NOT_OBJECT = "not_object"    # an element is not a JSON object (null included)
 OUTCOME_WRONG_TYPE = "wrong_type"    # a known field holds a string, boolean, object, array, or a fraction for an integer
-OUTCOME_OUT_OF_RANGE = "out_of_range"  # a 32-bit field overflows or an axis value is not finite
+OUTCOME_OUT_OF_RANGE = "out_of_range"  # a 32-bit field overflows
 
 
 def upload_outcomes(bodies: DataFrame) -> DataFrame:
@@ -225,14 +230,19 @@ def explode_samples(uploads: DataFrame, *carry: str) -> DataFrame:
     )
 
 
-def read_uploads(bodies: DataFrame) -> DataFrame:
-    """Decode ok uploads of both endpoints into one typed row per array element.
+def decoded_samples(uploads: DataFrame) -> DataFrame:
+    """One typed row per array element of the ok uploads, of both endpoints.
 
     Columns: upload_id, endpoint, pos, imei, height, weight, age, gender, activity,
     timestamp, x, y, z. Repeated elements stay separate rows; pos is the 0-based
     array index. Arrival order for later jobs is (received_at, upload_id, pos).
     """
-    return explode_samples(parse_uploads(bodies)).select("upload_id", "endpoint", "pos", *SAMPLE_COLUMNS)
+    return explode_samples(uploads).select("upload_id", "endpoint", "pos", *SAMPLE_COLUMNS)
+
+
+def read_uploads(bodies: DataFrame) -> DataFrame:
+    """Parse bodies into :func:`decoded_samples`."""
+    return decoded_samples(parse_uploads(bodies))
 
 
 def _relative_path(path: Column, root: str) -> Column:

@@ -7,12 +7,13 @@ import os
 
 import pytest
 
+from motionkit import jobs
 from motionkit.plans.ingest import QUARANTINE, ingest_uploads
 from motionkit.plans.training import load_or_train
 from motionkit.plans.upload_features import upload_features
 from motionkit.ml.registry import ModelStore
 from motionkit.sources.tables import DAY, SAMPLES, TableStore
-from motionkit.sources.uploads import parse_uploads, stream_upload_files, validate_uploads
+from motionkit.sources.uploads import parse_uploads, read_uploads, stream_upload_files, validate_uploads
 
 RECEIVED = dt.datetime(2026, 9, 1)
 
@@ -71,6 +72,23 @@ def test_quarantine_holds_each_rejected_upload_once(spark, tmp_path):
     assert [r.upload_id for r in spark.read.parquet(store.path(QUARANTINE)).collect()] == ["u1"]
 
 
+def test_axis_values_beyond_a_float_are_stored_as_the_largest_float(spark):
+    row = read_uploads(bodies(spark, '[{"x":1e39,"y":-1e400,"z":0.5}]')).first()
+    assert (row.x, row.y, row.z) == (3.4028234663852886e38, -3.4028234663852886e38, 0.5)
+
+
+def test_readers_list_what_they_set_aside_once(spark, tmp_path):
+    bodies(spark, "[]", "[{", '[{"imei":1,"timestamp":5,"x":1}]').write.parquet(str(tmp_path / "upload_bodies.parquet"))
+    lines = [("exports/axis/a", i, line) for i, line in enumerate(["1,2,3", "x,y,z", " ", "1;2;3"])]
+    spark.createDataFrame(lines, "path string, line_no int, line string").write.parquet(str(tmp_path / "csv_exports.parquet"))
+    rejected, unparsed = str(tmp_path / "rejected"), str(tmp_path / "unparsed")
+    for _ in range(2):
+        assert jobs.read_uploads(spark, str(tmp_path), rejected).count() == 1
+        assert jobs.read_samples_csv(spark, str(tmp_path), unparsed).count() == 1
+    assert [(r.upload_id, r.status) for r in spark.read.parquet(rejected).collect()] == [("u1", "rejected")]
+    assert sorted(r.line for r in spark.read.parquet(unparsed).collect()) == ["1;2;3", "x,y,z"]
+
+
 def test_a_file_that_arrives_weeks_late_is_read(spark, tmp_path):
     landing = tmp_path / "incoming" / "data"
     landing.mkdir(parents=True)
