@@ -2,8 +2,8 @@
 
 Every text gets a vector of transformed statistics. For each language and source a
 minimum-covariance-determinant estimate (concentration steps from a median start) gives
-a centre and a covariance that junk cannot drag along, and texts whose Mahalanobis
-distance from them is too large are rejected.
+a centre and a covariance that junk cannot drag along while it is less than half of the
+group, and texts whose Mahalanobis distance from them is too large are rejected.
 
 Everything is DataFrame expressions: the statistics are one pass over the texts, the
 estimate only aggregates over the narrow statistics table, and a group of any size
@@ -25,11 +25,12 @@ REPEAT_WINDOW = 8
 #: keeps a group whose central texts all agree (no symbols at all, say) from rejecting
 #: every text that differs slightly.
 FEATURES = {"word_length": 0.06, "symbols": 0.04, "dup_lines": 0.15, "repeats": 0.15}
-#: Part of each group that the estimate concentrates on.
-SUPPORT = 0.75
-#: Covariance of the central 75% of a 4-variate normal times this estimates the whole:
-#: 0.75 / P(chi2_6 <= q), with q the 0.75 quantile of chi2_4.
-CONSISTENCY = 1.486
+#: Part of each group that the estimate concentrates on. With half, junk stays out of the
+#: estimate until it is nearly half of the group.
+SUPPORT = 0.5
+#: Covariance of the central half of a 4-variate normal times this estimates the whole:
+#: 0.5 / P(chi2_6 <= q), with q the 0.5 quantile of chi2_4.
+CONSISTENCY = 2.109
 CONCENTRATION_STEPS = 3
 #: Squared distance beyond which a text is rejected; a normal text passes it with
 #: probability below 1e-9.

@@ -48,5 +48,13 @@ def test_junk_goes_and_clean_stays(make_documents):
     assert kept == {r[0] for r in clean}
 
 
+def test_junk_goes_where_it_is_two_fifths_of_a_source(make_documents):
+    rng = random.Random(6)
+    clean = [(i, prose(rng, rng.randint(30, 300)), "en", "web") for i in range(300)]
+    symbols = [(1000 + i, prose(rng, 60).replace(" ", " #$%& "), "en", "web") for i in range(200)]
+    kept = {r.doc_id for r in keep_good(make_documents(clean + symbols)).collect()}
+    assert kept == {r[0] for r in clean}
+
+
 def test_empty_table(make_documents):
     assert keep_good(make_documents([])).collect() == []
