@@ -23,8 +23,9 @@ REPEAT_WINDOW = 8
 
 #: Transformed statistics, each with the least spread a group is credited with. The floor
 #: keeps a group whose central texts all agree (no symbols at all, say) from rejecting
-#: every text that differs slightly.
-FEATURES = {"word_length": 0.06, "symbols": 0.04, "dup_lines": 0.15, "repeats": 0.15}
+#: every text that differs slightly. Where duplicate lines are rare, a text with 60% of them is
+#: rejected for that alone: (0.6 / 0.084)^2 is above MAX_DISTANCE. A third of them adds 16.
+FEATURES = {"word_length": 0.06, "symbols": 0.04, "dup_lines": 0.084, "repeats": 0.15}
 #: Part of each group that the estimate concentrates on. With half, junk stays out of the
 #: estimate until it is nearly half of the group.
 SUPPORT = 0.5
@@ -98,7 +99,7 @@ def _vectors(stats: DataFrame) -> DataFrame:
             | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")),
             "word_length": F.log(F.greatest("word_chars", F.lit(1)) / words),
             "symbols": F.sqrt(F.col("n_symbols") / F.greatest("word_chars", F.lit(1))),
-            "dup_lines": F.sqrt(F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1))),
+            "dup_lines": F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1)),
             "repeats": F.sqrt(F.col("n_repeat_words") / words),
         }
     )

@@ -56,5 +56,21 @@ def test_junk_goes_where_it_is_two_fifths_of_a_source(make_documents):
     assert kept == {r[0] for r in clean}
 
 
+def test_mostly_duplicate_lines_go_and_a_third_stays(make_documents):
+    rng = random.Random(7)
+
+    def page(distinct, menus):
+        lines = [prose(rng, 20) for _ in range(distinct)]
+        for i in range(menus):
+            lines[i % distinct] += "\nmenu"
+        return "\n".join(lines)
+
+    clean = [(i, prose(rng, rng.randint(30, 300)), "en", "web") for i in range(200)]
+    third = [(1000 + i, page(7, 5), "en", "web") for i in range(20)]  # 4 of 12 lines repeat an earlier one
+    most = [(2000 + i, page(7, 13), "en", "web") for i in range(20)]  # 12 of 20
+    kept = {r.doc_id for r in keep_good(make_documents(clean + third + most)).collect()}
+    assert kept == {r[0] for r in clean + third}
+
+
 def test_empty_table(make_documents):
     assert keep_good(make_documents([])).collect() == []
