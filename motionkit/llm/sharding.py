@@ -25,6 +25,8 @@ KEY_BITS = 62
 PROBE_BITS = 10
 #: Rows that one task numbers at a time, about.
 SLOT_ROWS = 200_000
+#: A block with more than this many times the mean rows of a block is cut further.
+CROWDED = 2
 
 
 def order_key(text: Column, doc_id: Column) -> Column:
@@ -79,6 +81,25 @@ def find_splitters(rows: DataFrame, shards: int = SHARDS, tolerance: float = TOL
     return [found[i] for i in range(1, shards)]
 
 
+def _start(key: Column, bits: int) -> Column:
+    """The least key that shares its first ``bits`` bits with ``key``."""
+    return F.shiftleft(F.shiftright(key, KEY_BITS - bits), KEY_BITS - bits)
+
+
+def slot_block(keys: DataFrame) -> Column:
+    """The first key of the block that a row's ``key`` lies in; ``keys`` has those of all rows.
+
+    Blocks share the first bits of the key. Equal texts share 40 of them, so a block that many
+    copies of a text crowd is cut by all of these and as many bits of the document again.
+    """
+    total = keys.count()
+    bits = max(0, (total // SLOT_ROWS).bit_length() + 6)
+    start = _start(F.col("key"), bits)
+    sizes = keys.groupBy(start.alias("start")).agg(F.count("*").alias("n"))
+    crowded = [r["start"] for r in sizes.where(F.col("n") > CROWDED * max(1, total >> bits)).collect()]
+    return F.when(start.isin(crowded), _start(F.col("key"), min(KEY_BITS, 40 + bits))).otherwise(start)
+
+
 def assign_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     """Add ``size``, ``shard`` and ``slot`` (the place in the shard, from 0, no gaps).
 
@@ -93,8 +114,7 @@ def assign_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
 
     # A shard is numbered in blocks of neighbouring keys: a block's first slot is the
     # number of rows in the shard's earlier blocks.
-    block_bits = max(0, (keys.count() // SLOT_ROWS).bit_length() + 6)
-    block = F.shiftright("key", KEY_BITS - block_bits)
+    block = slot_block(keys)
     counts = keys.groupBy(shard.alias("b_shard"), block.alias("b_block")).agg(F.count("*").alias("n"))
     earlier = Window.partitionBy("b_shard").orderBy("b_block").rowsBetween(Window.unboundedPreceding, -1)
     first = settled(counts.select("b_shard", "b_block", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("b_first")),

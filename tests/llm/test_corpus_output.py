@@ -9,12 +9,13 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from motionkit.llm.mixing import mix_documents, mixing_report
 from motionkit.llm.personal_data import KINDS, find_personal_data, label_by_patterns, pattern_spans, train_tagger
 from motionkit.llm.sequence_tagger import BiLstmCrf, encode_characters
-from motionkit.llm.sharding import sharding_report
+from motionkit.llm.sharding import assign_shards, sharding_report
 from motionkit.llm.token_files import END_ID, VOCABULARY, encode_texts, token_index, read_tokens, write_tokens
 from motionkit.llm.url_filters import judge_urls
 
@@ -51,6 +52,25 @@ def test_shards_are_even_and_slots_gapless(rows, make_documents, save_table, spa
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
 
 
+def test_copies_of_one_text_are_numbered_by_many_tasks(make_documents, spark):
+    docs = make_documents([(i, "" if i % 3 == 0 else f"text {i} " * 30) for i in range(6000)])
+    settings = {"spark.sql.shuffle.partitions": "64", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        found = assign_shards(docs).select(F.spark_partition_id().alias("task"), "shard", "slot").collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    tasks, slots = {}, {}
+    for r in found:
+        tasks[r.task] = tasks.get(r.task, 0) + 1
+        slots.setdefault(r.shard, []).append(r.slot)
+    assert max(tasks.values()) < 600  # 2,000 rows have the same text
+    assert all(sorted(s) == list(range(len(s))) for s in slots.values())
+
+
 def test_url_rules(spark):
     urls = ["http://a.example.net/en/x?q", "http://example.net/fr", "http://EXAMPLE.com/de/", "https://xexample.com/de/1",
             "http://net", None, "no scheme", "x://y.org/fr/#://net/", "http://a.net/en/"]
