@@ -6,7 +6,8 @@ after other digits, an address inside a longer dotted number. What it adds must
 the kind's own rule (checksum, ranges, number of digits) and overlap no base span.
 
 All four kinds need a digit or an ``@``, so only windows that hold one are decoded. The
-windows overlap; each character takes its tag from the window in whose middle it lies.
+windows overlap; each character takes its tag from the window in whose middle it lies. At
+the edges of a run of windows it lies in one window only, and takes that one's.
 """
 
 from __future__ import annotations
@@ -122,16 +123,17 @@ def train_tagger(labelled: DataFrame, windows: int = TRAINING_WINDOWS) -> BiLstm
 def tagged_spans(texts: list[str], tagger: BiLstmCrf) -> list[list[Span]]:
     """Decode all windows of the texts together and read the spans off the reconciled tags."""
     places = [(row, start) for row, text in enumerate(texts) for start in window_starts(text)]
+    windows = set(places)
     tags: list[dict[int, int]] = [{} for _ in texts]
     margin = (WIDTH - STEP) // 2
     for first in range(0, len(places), DECODED):
         part = places[first : first + DECODED]
         decoded = tagger.decode(encode_characters([texts[r][s : s + WIDTH] for r, s in part], WIDTH))
         for (row, start), path in zip(part, decoded):
-            for i in np.flatnonzero(path):
-                middle = margin <= i < WIDTH - margin
-                if middle or start + int(i) not in tags[row]:
-                    tags[row][start + int(i)] = int(path[i])
+            since = margin if (row, start - STEP) in windows else 0
+            until = WIDTH - margin if (row, start + STEP) in windows else WIDTH
+            for i in np.flatnonzero(path[since:until]) + since:
+                tags[row][start + int(i)] = int(path[i])
     found = []
     for text, marks in zip(texts, tags):
         spans: list[Span] = []

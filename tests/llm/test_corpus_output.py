@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from motionkit.llm.mixing import mix_documents, mixing_report
-from motionkit.llm.personal_data import KINDS, find_personal_data, label_by_patterns, pattern_spans, train_tagger
+from motionkit.llm.personal_data import (KINDS, find_personal_data, label_by_patterns, pattern_spans, tagged_spans,
+                                         train_tagger)
 from motionkit.llm.sequence_tagger import BiLstmCrf, encode_characters
 from motionkit.llm.sharding import assign_shards, sharding_report
 from motionkit.llm.token_files import END_ID, VOCABULARY, encode_texts, token_index, read_tokens, write_tokens
@@ -121,6 +122,17 @@ def test_tagger_gradients():
         assert abs((above - below) / 2e-5 - grads[name][at]) < 1e-6
 
 
+def test_window_margins_count_only_at_the_edges_of_a_run():
+    class MarginTagger:
+        """Sees a card number in the margins of every window and nothing in its middle."""
+
+        def decode(self, codes):
+            return np.tile(np.repeat([6, 0, 6], [16, 32, 16]), (len(codes), 1))
+
+    # Made-up text: three windows, from 0 to 128, then none.
+    assert tagged_spans(["7" * 96 + "a" * 200], MarginTagger()) == [[("card", 0, 16), ("card", 112, 128)]]
+
+
 def test_personal_data(make_documents):
     """The addresses and numbers are invented."""
     rng = random.Random(8)
