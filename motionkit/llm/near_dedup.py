@@ -95,6 +95,15 @@ def sketch(hashes: np.ndarray, owner: np.ndarray, n_texts: int, weights: np.ndar
     return (first & np.uint64(0xFFFFFFFF)).astype(np.uint32).reshape(n_texts, registers)
 
 
+def _band_keys(marks: np.ndarray) -> np.ndarray:
+    """One 64-bit key for each band of each sketch."""
+    keys = np.tile(np.arange(1, BANDS + 1, dtype=np.uint64), (len(marks), 1))
+    with np.errstate(over="ignore"):
+        for row in range(ROWS):
+            keys = _mix(keys * np.uint64(0x9E3779B97F4A7C15) + marks[:, row::ROWS])
+    return keys.view(np.int64)
+
+
 def _sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         column = batch.column("shingles")
@@ -106,18 +115,22 @@ def _sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             owner = np.repeat(np.arange(stop - start), np.diff(ends[start : stop + 1]))
             marks = sketch(part, owner, stop - start)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id").slice(start, stop - start), pa.array([row.tobytes() for row in marks], pa.binary())],
-                ["id", "sketch"])
+                [batch.column("id").slice(start, stop - start), pa.array(list(_band_keys(marks)), pa.list_(pa.int64())),
+                 pa.array([row.tobytes() for row in marks.astype(np.uint8)], pa.binary())], ["id", "buckets", "marks"])
             start = stop
 
 
-def _buckets(sketches: DataFrame) -> DataFrame:
-    """One row per text and band: ``bucket`` and ``marks``, the sketch turned so that the band comes first."""
-    band = F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1))).alias("band")
-    rotated = F.concat(F.expr(f"substring(sketch, band * {4 * ROWS} + 1)"), F.expr(f"substring(sketch, 1, band * {4 * ROWS})"))
-    return sketches.select("id", "sketch", band).select(
-        "id", F.xxhash64("band", F.expr(f"substring(sketch, band * {4 * ROWS} + 1, {4 * ROWS})")).alias("bucket"),
-        rotated.alias("marks"))
+def _bucket_members(sketches: DataFrame) -> DataFrame:
+    """One row per text and band that it shares with another text: ``bucket``, ``id`` and ``marks``,
+    turned so that the band comes first.
+
+    Nearly all buckets hold one text. Only keys and ids are shuffled to find the others.
+    """
+    placed = sketches.select("id", F.posexplode("buckets").alias("band", "bucket"))
+    shared = settled(placed.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket"), "shared-buckets")
+    members = settled(placed.join(shared, "bucket", "left_semi"), "bucket-members").join(sketches.select("id", "marks"), "id")
+    turned = F.concat(F.expr(f"substring(marks, band * {ROWS} + 1)"), F.expr(f"substring(marks, 1, band * {ROWS})"))
+    return settled(members.select("id", "bucket", turned.alias("marks")), "marked-members")
 
 
 def _nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,7 +144,7 @@ def _nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = table.slice(max(0, table.num_rows - REACH))
         bucket = table["bucket"].to_numpy()
         root = table["root"].combine_chunks().dictionary_encode().indices.to_numpy()
-        marks = np.frombuffer(b"".join(table["marks"].to_pylist()), np.uint32).reshape(-1, REGISTERS).astype(np.uint8)
+        marks = np.frombuffer(b"".join(table["marks"].to_pylist()), np.uint8).reshape(-1, REGISTERS)
         n = len(bucket)
         likeness, partner = np.zeros((2, n), np.float32), np.full((2, n), -1)
         at = np.arange(n)
@@ -162,8 +175,8 @@ def _compare_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     """All pairs between two blocks (``some``, ``others``) that differ in class and agree in enough registers."""
 
     def unpack(block: pa.StructArray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-        marks = np.frombuffer(b"".join(block.field("marks").to_pylist()), np.uint32).reshape(-1, REGISTERS)
-        return block.field("id"), block.field("root").to_numpy(zero_copy_only=False), marks.astype(np.uint8)
+        marks = np.frombuffer(b"".join(block.field("marks").to_pylist()), np.uint8).reshape(-1, REGISTERS)
+        return block.field("id"), block.field("root").to_numpy(zero_copy_only=False), marks
 
     for batch in batches:
         left, right = [], []
@@ -187,13 +200,16 @@ def _rest_of_buckets(labelled: DataFrame) -> DataFrame:
     classes = labelled.groupBy("bucket", "root").agg(F.count("*").alias("n"))
     mixed = classes.groupBy("bucket").agg(F.sum("n").alias("size"), F.max(F.struct("n", "root")).alias("largest"))
     mixed = settled(mixed.where("size > largest.n").select("bucket", "size", F.col("largest.root").alias("main")), "mixed-buckets")
-    rows = labelled.join(mixed, "bucket")
-    block = F.pmod(F.xxhash64("id"), F.ceil(F.col("size") / BLOCK)).alias("block")
+    rows = labelled.join(mixed, "bucket").withColumn("blocks", F.ceil(F.col("size") / BLOCK))
 
     def blocks(part: DataFrame, name: str) -> DataFrame:
-        return part.groupBy("bucket", block).agg(F.collect_list(F.struct("id", "root", "marks")).alias(name)).drop("block")
+        block = F.pmod(F.xxhash64("id"), "blocks").alias("block")
+        return part.groupBy("bucket", "blocks", block).agg(F.collect_list(F.struct("id", "root", "marks")).alias(name))
 
-    met = blocks(rows.where("root != main"), "some").join(blocks(rows, "others"), "bucket")
+    # each block of texts outside the largest class meets each block of its bucket, in a task of its own
+    some = blocks(rows.where("root != main"), "some").select("bucket", "some", F.explode(
+        F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"))
+    met = some.join(blocks(rows, "others"), ["bucket", "block"])
     return met.select("some", "others").mapInArrow(_compare_blocks, "a string, b string")
 
 
@@ -204,10 +220,10 @@ def link_texts(docs: DataFrame) -> DataFrame:
     connected components of pairs with a Jaccard similarity of at least 0.8.
     """
     rows = docs.select(text_id(docs["text"]).alias("id"), shingles(docs["text"]).alias("shingles"))
-    sketched = rows.where(F.size("shingles") > 0).mapInArrow(_sketch_batches, "id string, sketch binary")
-    sketches = settled(sketched.groupBy("id").agg(F.min("sketch").alias("sketch")), "sketches")
-    shared = _buckets(sketches).groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    members = settled(_buckets(sketches).join(shared, "bucket", "left_semi"), "bucket-members")
+    sketched = rows.where(F.size("shingles") > 0).mapInArrow(
+        _sketch_batches, "id string, buckets array<bigint>, marks binary")
+    sketches = sketched.groupBy("id").agg(F.min(F.struct("marks", "buckets")).alias("sketch"))
+    members = _bucket_members(settled(sketches.select("id", "sketch.*"), "sketches"))
 
     in_buckets = members.select("id").distinct()
     sets = docs.select(text_id(docs["text"]).alias("id"), docs["text"].alias("text")).join(in_buckets, "id", "left_semi")
@@ -262,8 +278,9 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
     first = rows.groupBy("root").agg(F.min(F.struct("doc_id", "text_id")).alias("first"))
     same = rows.groupBy("doc_id", "text_id").agg(F.count("*").alias("times"))
     winners = same.join(first, F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_id") == F.col("first.text_id")))
-    winners = settled(winners.select(F.col("doc_id").alias("w_doc"), F.col("text_id").alias("w_text"), "times"), "kept-documents")
-    on = docs["doc_id"].eqNullSafe(winners["w_doc"]) & (text_id(docs["text"]) == winners["w_text"])
-    single = docs.join(winners.where("times = 1"), on, "left_semi")
-    repeated = docs.join(winners.where("times > 1"), on).dropDuplicates(["w_doc", "w_text"]).select(*docs.columns)
+    winners = settled(winners.select(F.struct(F.col("doc_id").alias("doc"), F.col("text_id").alias("text"), "times").alias("_kept")),
+                      "kept-documents")
+    on = docs["doc_id"].eqNullSafe(winners["_kept.doc"]) & (text_id(docs["text"]) == winners["_kept.text"])
+    single = docs.join(winners.where("_kept.times = 1"), on, "left_semi")
+    repeated = docs.join(winners.where("_kept.times > 1"), on).dropDuplicates(["_kept"]).drop("_kept")
     return single.unionByName(repeated)

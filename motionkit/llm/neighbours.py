@@ -108,13 +108,14 @@ def nearest_neighbours(queries: DataFrame, vectors: DataFrame, count: int = 20)
     asked = one_of_each(usable(queries))
     width = max(r[0] or 1 for r in (side.agg(F.max(F.size("embedding"))).first() for side in (rows, asked)))
     turn = rotation(width)
-    index = settled(build_index(rows, width), "vector-index")
+    # one key for all rows: every query is held against every code
+    index = settled(build_index(rows, width).withColumn("table", F.lit(0)), "vector-index")
+    asked = settled(asked.withColumn("table", F.lit(0)), "queries")
 
     def search(some: pa.Table, block: pa.Table) -> pa.Table:
         return search_block(as_matrix(some["embedding"], width), some["vec_id"].to_numpy(), block, turn, count)
 
-    everything = {"all": F.lit(0)}
-    found = compare_in_blocks(asked.withColumns(everything), index.withColumns(everything), "all", search, FOUND)
+    found = compare_in_blocks(asked, index, "table", search, FOUND)
     return ranked(found, ["query_id"], "score", "vec_id", count).select("query_id", "rank", "vec_id", "score")
 
 

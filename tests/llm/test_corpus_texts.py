@@ -112,7 +112,10 @@ def test_near_duplicate_classes(texts, make_documents, save_table, spark):
     folder = save_table("documents", make_documents(docs))
     assert {r.doc_id: r.class_id for r in near_duplicate_classes(spark, folder).collect()} == dict(enumerate(root))
     repeated = make_documents(docs + docs[:3])
-    assert sorted(r.doc_id for r in keep_one_of_each(repeated).collect()) == sorted(set(root))
+    named_alike = repeated.selectExpr("*", "n_chars as times", "lang as text_id", "source as root")
+    kept = keep_one_of_each(named_alike)
+    assert kept.columns == named_alike.columns
+    assert sorted(r.doc_id for r in kept.collect()) == sorted(set(root))
 
 
 def test_sketch_estimates_weighted_similarity():
@@ -134,8 +137,8 @@ def test_no_candidate_between_classes_of_a_bucket_is_missed(spark):
     for i in range(700):  # bucket 0 takes several blocks; bucket 2 holds one class only
         marks = np.where(rng.random(REGISTERS) < rng.uniform(0, 0.4), rng.integers(0, 1 << 32, REGISTERS, np.uint32), base)
         bucket = 0 if i < 600 else 1 + i % 2
-        rows.append((f"t{i}", bucket, marks.astype(np.uint32), "r" if bucket == 2 or i % 5 else f"r{i % 3}"))
+        rows.append((f"t{i}", bucket, marks.astype(np.uint8), "r" if bucket == 2 or i % 5 else f"r{i % 3}"))
     expected = {tuple(sorted((a, b))) for a, p, x, r in rows for b, q, y, s in rows
-                if p == q and r != s and (x.astype(np.uint8) == y.astype(np.uint8)).mean(dtype=np.float32) >= SKETCH_FLOOR}
+                if p == q and r != s and (x == y).mean(dtype=np.float32) >= SKETCH_FLOOR}
     labelled = spark.createDataFrame([(i, b, m.tobytes(), r) for i, b, m, r in rows], "id string, bucket long, marks binary, root string")
     assert {tuple(sorted(r)) for r in _rest_of_buckets(labelled).collect()} == expected
