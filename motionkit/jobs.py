@@ -44,7 +44,7 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def _uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return up.parse_uploads(table(spark, data_dir, BODIES))
+    return up.parse_by_upload(table(spark, data_dir, BODIES))
 
 
 # ---- uploads -------------------------------------------------------------------------------
@@ -58,7 +58,7 @@ def read_uploads(spark: SparkSession, data_dir: str, quarantine: str | None = No
     """One typed sample row per element of every ok upload.
 
     Rejected uploads are listed in the folder ``quarantine`` (default: a new one)."""
-    uploads = reliable_checkpoint(_uploads(spark, data_dir))
+    uploads = reliable_checkpoint(up.parse_uploads(table(spark, data_dir, BODIES)))
     set_aside(up.rejected_uploads(uploads), quarantine or new_workspace(spark, "rejected-uploads"), ["upload_id"])
     return up.decoded_samples(uploads)
 

@@ -53,15 +53,10 @@ UPLOAD_SCHEMA = T.StructType([
     T.StructField("body", T.StringType()),
 ])
 
-# Fields of one JSON sample object. Integer fields are read as 64-bit so that a value
-# outside 32 bits can be told apart from an absent one and rejected.
+# Fields of one JSON sample object, by the numbers they may hold.
 JSON_INT_FIELDS = ["height", "weight", "age", "gender", "activity"]
 JSON_LONG_FIELDS = ["imei", "timestamp"]
 JSON_FLOAT_FIELDS = ["x", "y", "z"]
-JSON_ELEMENT_SCHEMA = T.ArrayType(T.StructType(
-    [T.StructField(c, T.LongType()) for c in JSON_LONG_FIELDS + JSON_INT_FIELDS]
-    + [T.StructField(c, T.FloatType()) for c in JSON_FLOAT_FIELDS]
-))
 
 # Decoded upload elements: one row per array element.
 ELEMENT_COLUMNS = ["upload_id", "endpoint", "pos"] + SAMPLE_COLUMNS

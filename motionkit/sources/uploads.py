@@ -10,11 +10,9 @@ NaN token, text cut off). Each body is judged as a whole:
 * ``empty``    a valid array without elements
 * ``rejected`` anything else
 
-Validation parses the body into a VARIANT (``try_parse_json``), whose
-``schema_of_variant`` keeps the JSON type of every field across all elements,
-so a type error cannot hide behind a null. Values are then decoded with
-``from_json`` against the fixed sample schema. Both run JVM-side, row by row, and
-never shuffle: an upload is one row until it is exploded.
+``from_json`` decodes the known fields of every element, each as a VARIANT that keeps its
+JSON type, so a type error cannot hide behind a null and other fields don't matter. Bodies
+are judged where they lie, without a shuffle; an upload is one row until it is exploded.
 """
 
 from __future__ import annotations
@@ -25,7 +23,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motionkit.schemas import (
-    JSON_ELEMENT_SCHEMA,
     JSON_FLOAT_FIELDS,
     JSON_INT_FIELDS,
     JSON_LONG_FIELDS,
@@ -36,113 +33,61 @@ STATUS_OK = "ok"
 STATUS_EMPTY = "empty"
 STATUS_REJECTED = "rejected"
 
-#: Levels of nesting inside unknown fields that the type check sees through.
-_NESTING = 6
-_JSON_SPACE = "[ \\t\\r\\n]*"
-_INTEGER_TYPES = "(BIGINT|INT|SMALLINT|TINYINT|VOID)"
-_NUMBER_TYPES = "(BIGINT|INT|SMALLINT|TINYINT|DECIMAL|DOUBLE|FLOAT|VOID)"
+#: The known fields as variants. A body is read as the first element of a longer array, see :func:`_parsed`.
+_KNOWN_FIELDS = "array<array<struct<{}>>>".format(", ".join(f"{c}: variant" for c in SAMPLE_COLUMNS))
+_STRICT = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
+_INTEGER_TYPES = "^(BIGINT|VOID)$"
+_NUMBER_TYPES = "^(BIGINT|DECIMAL.*|DOUBLE|FLOAT|VOID)$"
 _INT32_MIN, _INT32_MAX = -(2**31), 2**31 - 1
 _FLOAT_MAX = (2 - 2**-23) * 2.0**127
 
 
-def _element_fields(schema: Column) -> Column:
-    """The fields of an array's elements, from its ``schema_of_variant`` string.
-
-    Objects and arrays inside them are folded to one word, innermost first, so that a
-    field of a nested object is not taken for one of the element.
-    """
-    fields = F.regexp_extract(schema, "^ARRAY<OBJECT<(.*)>>$", 1)
-    for _ in range(_NESTING):
-        fields = F.regexp_replace(fields, "(OBJECT|ARRAY)<[^<>]*>", "NESTED")
-    return fields
-
-
-def _field_type(fields: Column, field: str) -> Column:
-    """JSON type of an element's field, '' if absent."""
-    return F.regexp_extract(fields, f"(?:^|, ){field}: ([A-Z]+)", 1)
-
-
-def _types_allowed(schema: Column) -> Column:
-    schema = _element_fields(schema)
-    checks = [F.lit(True)]
-    for field in JSON_LONG_FIELDS + JSON_INT_FIELDS:
-        t = _field_type(schema, field)
-        checks.append((t == "") | t.rlike(f"^{_INTEGER_TYPES}$"))
-    for field in JSON_FLOAT_FIELDS:
-        t = _field_type(schema, field)
-        checks.append((t == "") | t.rlike(f"^{_NUMBER_TYPES}$"))
-    out = checks[0]
-    for c in checks[1:]:
-        out = out & c
-    return out
+def _types_allowed(element: Column) -> Column:
+    """Every known field is absent, null or a number of the right kind."""
+    ok = F.lit(True)
+    for field in SAMPLE_COLUMNS:
+        kinds = _NUMBER_TYPES if field in JSON_FLOAT_FIELDS else _INTEGER_TYPES
+        ok = ok & F.coalesce(F.schema_of_variant(element[field]).rlike(kinds), F.lit(True))
+    return ok
 
 
-def _values_in_range(samples: Column) -> Column:
-    """Every element is an object and 32-bit fields fit. Any JSON number will do for an axis."""
+def _values_in_range(element: Column) -> Column:
+    """The 32-bit fields fit. Any JSON number will do for an axis."""
+    ok = F.lit(True)
+    for field in JSON_INT_FIELDS:
+        value = F.try_variant_get(element[field], "$", "long")
+        ok = ok & F.coalesce(value.between(_INT32_MIN, _INT32_MAX), F.lit(True))
+    return ok
 
-    def element_ok(e: Column) -> Column:
-        ok = e.isNotNull()
-        for field in JSON_INT_FIELDS:
-            v = e[field]
-            ok = ok & (v.isNull() | v.between(_INT32_MIN, _INT32_MAX))
-        return ok
 
-    return F.forall(samples, element_ok)
+def _sample(element: Column) -> Column:
+    """An element with the table's types. Absent and null fields become 0. An axis value beyond
+    the range of a float, which decodes as infinite, becomes the largest float."""
 
-
-def _normalise(samples: Column) -> Column:
-    """Absent and null fields become 0; integer fields take the table's widths. An axis value
-    beyond the range of a float, which decodes as infinite, becomes the largest float."""
-
-    widths = {c: "long" for c in JSON_LONG_FIELDS}
-    widths.update({c: "int" for c in JSON_INT_FIELDS})
-    widths.update({c: "float" for c in JSON_FLOAT_FIELDS})
-
-    def value(e: Column, field: str) -> Column:
-        given = F.coalesce(e[field], F.lit(0))
+    def value(field: str) -> Column:
         if field in JSON_FLOAT_FIELDS:
-            given = F.greatest(F.lit(-_FLOAT_MAX), F.least(F.lit(_FLOAT_MAX), given))
-        return given.cast(widths[field]).alias(field)
+            given = F.coalesce(F.try_variant_get(element[field], "$", "float"), F.lit(0.0))
+            return F.greatest(F.lit(-_FLOAT_MAX), F.least(F.lit(_FLOAT_MAX), given)).cast("float")
+        width = "long" if field in JSON_LONG_FIELDS else "int"
+        return F.coalesce(F.try_variant_get(element[field], "$", width), F.lit(0)).cast(width)
 
-    def element(e: Column) -> Column:
-        return F.struct(*[value(e, c) for c in SAMPLE_COLUMNS])
-
-    return F.transform(samples, element)
+    return F.struct(*[value(c).alias(c) for c in SAMPLE_COLUMNS])
 
 
 def _parsed(bodies: DataFrame, *extra: Column) -> DataFrame:
-    """One row per body: its identity, the VARIANT schema, the typed decode and the shape test.
+    """One row per body: its identity and ``_elements``, null if the body is not an array of objects.
 
-    The bodies are dealt by upload first: parsing then spreads over all tasks, and what
-    follows is keyed by upload and needs no further exchange. A JSON parser stops after
-    the first value; inside an object, anything that follows it makes the whole invalid.
+    A JSON parser stops after the first value. Read as the first element of an array that has a
+    second, empty one, a body that something follows gives another number of elements or none.
     """
-    bodies = bodies.repartition("upload_id")
-    wrapped = F.try_parse_json(F.concat(F.lit('{"v":'), "body", F.lit("}")))
-    inner = F.schema_of_variant(F.try_variant_get(wrapped, "$.v", "variant"))
-    nothing_else = F.schema_of_variant(wrapped) == F.concat(F.lit("OBJECT<v: "), inner, F.lit(">"))
-    return bodies.select(
-        "upload_id",
-        "endpoint",
-        "received_at",
-        *extra,
-        F.when(nothing_else, inner).alias("_schema"),
-        F.from_json("body", JSON_ELEMENT_SCHEMA).alias("_raw"),
-        (F.col("body").rlike(f"^{_JSON_SPACE}\\[") & F.col("body").rlike(f"\\]{_JSON_SPACE}$")).alias("_shape"),
-    )
+    read = F.from_json(F.concat(F.lit("["), "body", F.lit(",[]]")), _KNOWN_FIELDS, _STRICT)
+    one = bodies.select("upload_id", "endpoint", "received_at", *extra, read.alias("_read"))
+    return one.withColumn("_elements", F.when(F.size("_read") == 2, F.get("_read", F.lit(0)))).drop("_read")
 
 
-def _status(schema: Column, raw: Column, shape: Column) -> Column:
-    is_array = schema.isNotNull() & raw.isNotNull() & shape
-    is_empty = is_array & (schema == "ARRAY<VOID>") & (F.size(raw) == 0)
-    is_ok = (
-        is_array
-        & schema.startswith("ARRAY<OBJECT<")
-        & (F.size(raw) > 0)
-        & _types_allowed(schema)
-        & _values_in_range(raw)
-    )
-    return F.when(is_empty, STATUS_EMPTY).when(is_ok, STATUS_OK).otherwise(STATUS_REJECTED)
+def _status(elements: Column) -> Column:
+    is_ok = F.forall(elements, lambda e: e.isNotNull() & _types_allowed(e) & _values_in_range(e))
+    return F.when(F.size(elements) == 0, STATUS_EMPTY).when(is_ok, STATUS_OK).otherwise(STATUS_REJECTED)
 
 
 def parse_uploads(bodies: DataFrame) -> DataFrame:
@@ -152,19 +97,27 @@ def parse_uploads(bodies: DataFrame) -> DataFrame:
     Output: upload_id, endpoint, received_at, status, n_samples and samples, the
     decoded array (fields in sample-table order, null unless status is ok).
     """
-    parsed = _parsed(bodies)
-    schema, raw = F.col("_schema"), F.col("_raw")
-    status = _status(schema, raw, F.col("_shape"))
-    return parsed.select(
+    elements = F.col("_elements")
+    judged = _parsed(bodies).withColumn("status", _status(elements))
+    is_ok = F.col("status") == STATUS_OK
+    return judged.select(
         "upload_id",
         "endpoint",
         "received_at",
-        status.alias("status"),
-        F.when(status == STATUS_OK, F.size(raw)).otherwise(0).cast("int").alias("n_samples"),
-        F.when(status == STATUS_OK, _normalise(raw)).alias("samples"),
+        "status",
+        F.when(is_ok, F.size(elements)).otherwise(0).cast("int").alias("n_samples"),
+        F.when(is_ok, F.transform(elements, _sample)).alias("samples"),
     )
 
 
+def parse_by_upload(bodies: DataFrame) -> DataFrame:
+    """As :func:`parse_uploads`, for jobs that go on by upload: what follows needs no further exchange.
+
+    The bodies are dealt by upload before they are parsed, as text packs better than samples.
+    """
+    return parse_uploads(bodies.repartition("upload_id"))
+
+
 # Outcome of a body, in the order the checks apply; the first failing check names it.
 OUTCOME_OK = STATUS_OK
 OUTCOME_EMPTY = "empty"              # a valid array without elements
@@ -183,16 +136,21 @@ def upload_outcomes(bodies: DataFrame) -> DataFrame:
     status is. No row is filtered on the outcome, which keeps the parse from being
     copied into a pushed-down predicate.
     """
-    parsed = _parsed(bodies, F.octet_length("body").cast("long").alias("n_bytes"))
-    schema, raw, shape = F.col("_schema"), F.col("_raw"), F.col("_shape")
-    status = _status(schema, raw, shape)
+    parsed = _parsed(bodies, "body", F.octet_length("body").cast("long").alias("n_bytes"))
+    elements = F.col("_elements")
+    status = _status(elements)
+    # only for bodies that are no array of objects: what they are, if they are one JSON value
+    wrapped = F.try_parse_json(F.concat(F.lit('{"v":'), "body", F.lit("}")))
+    kind = F.schema_of_variant(F.try_variant_get(wrapped, "$.v", "variant"))
+    one_value = F.schema_of_variant(wrapped) == F.concat(F.lit("OBJECT<v: "), kind, F.lit(">"))
+    other = F.when(~F.coalesce(one_value, F.lit(False)), OUTCOME_MALFORMED).when(
+        kind.startswith("ARRAY<"), OUTCOME_NOT_OBJECT).otherwise(OUTCOME_NOT_ARRAY)
     outcome = (
         F.when(status == STATUS_OK, OUTCOME_OK)
         .when(status == STATUS_EMPTY, OUTCOME_EMPTY)
-        .when(schema.isNull(), OUTCOME_MALFORMED)
-        .when(~schema.startswith("ARRAY<") | ~shape, OUTCOME_NOT_ARRAY)
-        .when(~schema.startswith("ARRAY<OBJECT<") | F.exists(raw, lambda e: e.isNull()), OUTCOME_NOT_OBJECT)
-        .when(~_types_allowed(schema), OUTCOME_WRONG_TYPE)
+        .when(elements.isNull(), other)
+        .when(F.exists(elements, lambda e: e.isNull()), OUTCOME_NOT_OBJECT)
+        .when(F.exists(elements, lambda e: ~_types_allowed(e)), OUTCOME_WRONG_TYPE)
         .otherwise(OUTCOME_OUT_OF_RANGE)
     )
     return parsed.select("upload_id", "endpoint", "received_at", outcome.alias("outcome"), "n_bytes")

@@ -32,11 +32,29 @@ def bodies(spark, *texts):
     ('[{"x":1}],[{"x":2}]', "rejected"),
     ('[{"x":1}],"w":[{"x":2}]', "rejected"),
     (" [ ] ", "empty"),
+    ('[{"note":1,"note":2,"x":1}]', "ok"),
+    ('[{"a":[[[[[[[[{"imei":"a"}]]]]]]]],"imei":5}]', "ok"),
+    ('[{"a, x: STRING":"b","x":2}]', "ok"),
+    ('[{"x":1}]]', "rejected"),
+    ('[{"x":1}],', "rejected"),
+    ('[{"x":NaN}]', "rejected"),
+    ("[{'x':1}]", "rejected"),
+    ('[{"imei":99999999999999999999}]', "rejected"),
+    ('[{"age":3000000000}]', "rejected"),
+    ('[{"x":1},null]', "rejected"),
+    ("null", "rejected"),
+    ("", "rejected"),
 ])
 def test_status(spark, body, status):
     assert [r.status for r in validate_uploads(bodies(spark, body)).collect()] == [status]
 
 
+def test_judging_bodies_needs_no_exchange(spark, tmp_path):
+    bodies(spark, "[]").write.parquet(str(tmp_path / "upload_bodies.parquet"))
+    plan = jobs.validate_uploads(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
+
+
 def test_extreme_values_leave_all_uploads_with_features(spark):
     def samples(x, *times):
         return "[" + ",".join(f'{{"imei":1,"timestamp":{t},"x":{x},"y":1,"z":1}}' for t in times) + "]"
