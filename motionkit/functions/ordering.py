@@ -25,6 +25,30 @@ from pyspark.sql import functions as F
 SLICE = "_slice"
 
 
+def runs_in_groups(df: DataFrame, keys: Sequence[str], start: str, end: str, max_gap: int, bucket_ms: int,
+                   same: Sequence[str] = ()) -> DataFrame:
+    """Unbroken runs of rows within ``keys``, in order of ``start``.
+
+    A row goes on with the run before it if it starts at most ``max_gap`` after the latest
+    ``end`` and agrees in the columns ``same`` (nulls agree). Rows are first joined to runs
+    within their time slice; only these runs, one or more a slice, are then joined across.
+    Columns: the keys and ``same``, ``run`` (from 1), ``run_start``, ``run_end`` and ``n_rows``.
+    """
+    def join_up(rows: DataFrame, within: list[str]) -> DataFrame:
+        order = Window.partitionBy(*within).orderBy("run_start")
+        gap = F.try_subtract("run_start", F.lag("run_end").over(order))  # null for the first row, and beyond 64 bits
+        goes_on = F.coalesce(gap <= max_gap, F.lit(False))
+        for column in same:
+            goes_on = goes_on & F.lag(column).over(order).eqNullSafe(F.col(column))
+        numbered = rows.withColumn("_new", F.when(goes_on, 0).otherwise(1)).withColumn("run", F.sum("_new").over(order))
+        return numbered.groupBy(*within, "run", *same).agg(
+            F.min("run_start").alias("run_start"), F.max("run_end").alias("run_end"), F.sum("n_rows").alias("n_rows"))
+
+    rows = df.select(*keys, *same, F.floor(F.col(start) / F.lit(bucket_ms)).cast("long").alias(SLICE),
+                     F.col(start).alias("run_start"), F.col(end).alias("run_end"), F.lit(1).cast("long").alias("n_rows"))
+    return join_up(join_up(rows, [*keys, SLICE]).drop("run"), list(keys)).drop(SLICE)
+
+
 def order_in_groups(df: DataFrame, keys: Sequence[str], order: str, bucket_ms: int, *,
                     value: Column | None = None, previous: bool = False, following: bool = False,
                     rank: bool = False) -> DataFrame:

@@ -21,11 +21,13 @@ from motionkit.ml import classifiers as clf
 from motionkit.ml.evaluation import feature_subsets as all_feature_subsets
 from motionkit.ml.evaluation import holdout_errors
 from motionkit.ml.evaluation import repeated_holdout as run_repeated_holdout
-from motionkit.ml.evaluation import subset_columns
+from motionkit.ml.evaluation import subset_columns, unseen_devices
 from motionkit.ml.registry import ModelStore
-from motionkit.operators import lookups, monitoring, sessions, windows
+from motionkit.operators import audit, lookups, monitoring, sessions, windows
+from motionkit.plans import erasure
 from motionkit.plans import ingest as ingest_plans
 from motionkit.plans import training
+from motionkit.plans.backtest import backtest
 from motionkit.plans import upload_features as uf
 from motionkit.schemas import FEATURE_COLUMNS
 from motionkit.sources import uploads as up
@@ -388,6 +390,16 @@ def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("algorithm", "subset", "n_features", "n_samples", "mean_error", "min_error", "max_error")
 
 
+def unseen_device_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What both classifiers make of each device's windows when trained on other devices only."""
+    return unseen_devices(table(spark, data_dir, FEATURES))
+
+
+def backtest_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each forest that the ingest stream would have fitted classifies what arrived until the next."""
+    return backtest(_uploads(spark, data_dir), table(spark, data_dir, FEATURES))
+
+
 # ---- tables --------------------------------------------------------------------------------
 
 def rebuild_tables_from_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -412,6 +424,15 @@ def read_samples_csv(spark: SparkSession, data_dir: str, quarantine: str | None
     return read_axis_csv(lines)
 
 
+def erase_device(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write all four tables without the busiest device to the folder ``output`` (default: a new
+    one), and report how many rows of each were removed or altered."""
+    samples, features = _tables(spark, data_dir)
+    device = lookups.busiest_device(samples)
+    return erasure.erase_device(samples, features, table(spark, data_dir, BODIES), table(spark, data_dir, CSV),
+                                device if device is not None else -1, output or new_workspace(spark, "without-device"))
+
+
 # ---- monitoring ----------------------------------------------------------------------------
 
 def upload_outcome_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -424,15 +445,29 @@ def device_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.device_feature_drift(table(spark, data_dir, FEATURES))
 
 
+def _recognized_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recognition uploads' windows with the device of the upload's element 0 and their ``prediction``."""
+    samples, features = _tables(spark, data_dir)
+    _, model = training.load_or_train("random_forest", samples, features, _model_store(spark, "models"))
+    windows = uf.upload_features(_uploads(spark, data_dir), endpoint="recognize", with_arrival=True)
+    if model is None:
+        return windows.withColumn("prediction", F.lit(None).cast("long"))
+    return clf.forest_votes(model, clf.with_vector(windows, FEATURE_COLUMNS, label=None))
+
+
 def recognize_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recognition results per device (element 0 of each upload) and hour: share of each
     predicted activity, classified by the saved forest (trained and saved first, as the
     model location is new)."""
+    return monitoring.recognition_rollup(_recognized_by_device(spark, data_dir))
+
+
+def activity_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each device's unbroken stretches of one recognised activity."""
+    return monitoring.activity_timeline(_recognized_by_device(spark, data_dir))
+
+
+def audit_feature_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored feature window checked against the stored samples of its time range."""
     samples, features = _tables(spark, data_dir)
-    _, model = training.load_or_train("random_forest", samples, features, _model_store(spark, "models"))
-    windows = uf.upload_features(_uploads(spark, data_dir), endpoint="recognize")
-    if model is None:
-        predicted = windows.withColumn("prediction", F.lit(None).cast("long"))
-    else:
-        predicted = clf.forest_votes(model, clf.with_vector(windows, FEATURE_COLUMNS, label=None))
-    return monitoring.recognition_rollup(predicted)
+    return audit.audit_feature_windows(features, samples)

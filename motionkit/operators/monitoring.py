@@ -1,6 +1,6 @@
 """Operational reports over uploads, stored features and recognition results.
 
-All three reduce large inputs to small per-day or per-hour summaries. Each first
+They reduce large inputs to small per-day or per-hour summaries. Each first
 aggregates on its full key, so Spark combines partial counts and sums on the map
 side before the shuffle: a device holding a large share of the rows contributes
 one partial row per task and key, not its rows. The per-group comparisons that
@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from motionkit.config import DEFAULT_PARAMS, Params
+from motionkit.functions.ordering import runs_in_groups
 from motionkit.sources.uploads import upload_outcomes
 
 DAY_MS = 86_400_000
@@ -94,3 +96,22 @@ def recognition_rollup(predicted: DataFrame) -> DataFrame:
         "imei", "hour_start", "prediction", "n_windows",
         (F.col("n_windows") / F.sum("n_windows").over(per_hour)).alias("share"),
     )
+
+
+def activity_timeline(predicted: DataFrame, params: Params = DEFAULT_PARAMS) -> DataFrame:
+    """Unbroken stretches of one recognised activity per device.
+
+    ``predicted`` holds recognised windows with imei, window_start, prediction, received_at and
+    upload_id. A window that was sent more than once counts once, as first received. A stretch
+    goes on while the prediction stays the same (null is one too) and the next window starts at
+    most ``window_ms`` after the last one's end. Columns: imei, activity, stretch_start,
+    stretch_end, n_windows.
+    """
+    first = predicted.groupBy("imei", "window_start").agg(
+        F.min_by(F.struct("prediction"), F.struct("received_at", "upload_id")).alias("first"))
+    windows = first.select("imei", "window_start", F.try_add("window_start", F.lit(params.window_ms)).alias("window_end"),
+                           F.col("first.prediction").alias("activity"))
+    stretches = runs_in_groups(windows, ["imei"], "window_start", "window_end", params.window_ms, params.order_bucket_ms,
+                               same=["activity"])
+    return stretches.select("imei", "activity", F.col("run_start").alias("stretch_start"), F.col("run_end").alias("stretch_end"),
+                            F.col("n_rows").alias("n_windows"))

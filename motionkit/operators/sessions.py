@@ -12,19 +12,18 @@ everywhere). Windows then start at session_start + window_ms * j for j below tha
 count. They are not clipped to the session, so a window can run past its
 session's end, into the next session or over samples of another activity.
 
-All ordered steps go through :func:`motionkit.functions.ordering.order_in_groups`,
-so no device's history is ever sorted in one task.
+All ordered steps go through :mod:`motionkit.functions.ordering`, so no device's history
+is ever sorted in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from motionkit.config import DEFAULT_PARAMS, Params
 from motionkit.functions.features import PeakSignal, truncated_x, window_features
-from motionkit.functions.ordering import order_in_groups
-from motionkit.functions.checkpoints import reliable_checkpoint
+from motionkit.functions.ordering import order_in_groups, runs_in_groups
 from motionkit.schemas import FEATURE_COLUMNS
 
 GROUP = ["imei", "activity"]
@@ -46,17 +45,13 @@ def eligible_groups(samples: DataFrame, params: Params = DEFAULT_PARAMS) -> Data
     return counts.where(F.col("n_samples") > params.min_samples)
 
 
-def _ordered(samples: DataFrame, params: Params, rank: bool = False) -> DataFrame:
-    base = samples.select(*GROUP, "timestamp")
-    return order_in_groups(base, GROUP, "timestamp", params.order_bucket_ms, previous=True, rank=rank)
-
-
 def sample_gaps(samples: DataFrame, params: Params = DEFAULT_PARAMS) -> DataFrame:
     """Every sample but each group's first, with its predecessor in the group.
 
     Columns: imei, activity, prev_ts, timestamp, gap_ms.
     """
-    ordered = _ordered(samples, params).where(F.col("prev").isNotNull())
+    ordered = order_in_groups(samples.select(*GROUP, "timestamp"), GROUP, "timestamp", params.order_bucket_ms, previous=True)
+    ordered = ordered.where(F.col("prev").isNotNull())
     return ordered.select(
         *GROUP,
         F.col("prev").alias("prev_ts"),
@@ -86,37 +81,20 @@ def all_sessions(samples: DataFrame, params: Params = DEFAULT_PARAMS, always_rou
     Columns: imei, activity, session_start, session_end, n_samples, n_windows,
     has_jump (the group has at least one jump) and group_samples.
 
-    Samples are ranked once; the jumps (a small fraction of the samples) are
-    checkpointed, since linking each session to the next one reads them twice.
-    A session is known to lie in a group with a jump when it is not the group's
-    first session or when another session follows it, so no per-group pass is needed.
+    The samples are read once and shuffled once, by time slice; what is joined across slices
+    are sessions. A group has a jump if it has more than one.
     """
-    ranked = _ordered(samples, params, rank=True)
-    jumps = reliable_checkpoint(ranked.where((F.col("timestamp") - F.col("prev")) > params.max_gap_ms).select(
-        *GROUP, F.col("timestamp").alias("start"), F.col("prev").alias("earlier"), F.col("seq").alias("start_seq")
-    ))
-    bounds = time_bounds(samples)
-    firsts = bounds.select(
-        *GROUP, F.col("first_ts").alias("start"), F.lit(None).cast("long").alias("earlier"),
-        F.lit(1).cast("long").alias("start_seq"),
-    )
-    starts = jumps.unionByName(firsts)
-    # each session ends where the next one's jump begins
-    linked = order_in_groups(starts, GROUP, "start", params.order_bucket_ms,
-                             value=F.struct("earlier", "start_seq"), following=True)
-    groups = bounds.select(*GROUP, "last_ts", F.col("n_samples").alias("group_samples"))
-    sessions = linked.join(groups, GROUP)
-    end = F.coalesce(F.col("next.earlier"), F.col("last_ts"))
-    n = F.coalesce(F.col("next.start_seq"), F.col("group_samples") + 1) - F.col("start_seq")
-    span = end - F.col("start")
-    has_jump = (F.col("start_seq") > 1) | F.col("next").isNotNull()
+    runs = runs_in_groups(samples, GROUP, "timestamp", "timestamp", params.max_gap_ms, params.order_bucket_ms)
+    group = Window.partitionBy(*GROUP)
+    sessions = runs.withColumns({"has_jump": F.max("run").over(group) > 1, "group_samples": F.sum("n_rows").over(group)})
+    span = F.col("run_end") - F.col("run_start")
     return sessions.select(
         *GROUP,
-        F.col("start").alias("session_start"),
-        end.alias("session_end"),
-        n.cast("int").alias("n_samples"),
-        _window_count(span, has_jump, params, always_round).alias("n_windows"),
-        has_jump.alias("has_jump"),
+        F.col("run_start").alias("session_start"),
+        F.col("run_end").alias("session_end"),
+        F.col("n_rows").cast("int").alias("n_samples"),
+        _window_count(span, F.col("has_jump"), params, always_round).alias("n_windows"),
+        "has_jump",
         "group_samples",
     )
 
@@ -165,7 +143,7 @@ def session_windows(sessions: DataFrame, params: Params = DEFAULT_PARAMS) -> Dat
                            (start + w).alias("window_end"))
 
 
-def _bucketed(df: DataFrame, lo: str, hi: str, width: int) -> DataFrame:
+def in_buckets(df: DataFrame, lo: str, hi: str, width: int) -> DataFrame:
     """Tag a range [lo, hi) with every ``width`` bucket it overlaps (one or two for a window)."""
     first = F.floor(F.col(lo) / F.lit(width))
     last = F.floor((F.col(hi) - 1) / F.lit(width))
@@ -184,7 +162,7 @@ def window_sample_join(windows: DataFrame, samples: DataFrame, params: Params =
     """
     w = params.window_ms
     keys = ["imei", "_bucket"] + (["activity"] if same_activity else [])
-    win = _bucketed(windows.select(*GROUP, "session_end", "window_start", "window_end"), "window_start", "window_end", w)
+    win = in_buckets(windows.select(*GROUP, "session_end", "window_start", "window_end"), "window_start", "window_end", w)
     smp = samples.select("imei", F.col("activity").alias("sample_activity"), "timestamp", "x", "y", "z")
     smp = smp.withColumn("_bucket", F.floor(F.col("timestamp") / F.lit(w)).cast("long"))
     if same_activity:

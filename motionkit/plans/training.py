@@ -168,3 +168,19 @@ def recognize(uploads: DataFrame, model, params: Params = DEFAULT_PARAMS) -> Dat
         return windows.select("upload_id", "window_start", "window_end", F.lit(None).cast("long").alias("prediction"))
     voted = clf.forest_votes(model, clf.with_vector(windows, FEATURE_COLUMNS, params, label=None), params)
     return voted.select("upload_id", "window_start", "window_end", "prediction")
+
+
+def count_towards_retrain(counts, pending: int, retrains: int, threshold: int):
+    """Advance the retrain counter over (upload_id, feature rows) in arrival order.
+
+    Returns (events, pending, retrains); an event (retrain_no, upload_id, pending)
+    fires when the counter exceeds ``threshold``, after which it restarts at 0.
+    """
+    events = []
+    for upload_id, n in counts:
+        pending += n
+        if pending > threshold:
+            retrains += 1
+            events.append((retrains, upload_id, pending))
+            pending = 0
+    return events, pending, retrains

@@ -74,13 +74,18 @@ def _sample(element: Column) -> Column:
     return F.struct(*[value(c).alias(c) for c in SAMPLE_COLUMNS])
 
 
-def _parsed(bodies: DataFrame, *extra: Column) -> DataFrame:
-    """One row per body: its identity and ``_elements``, null if the body is not an array of objects.
+def _read(body: Column) -> Column:
+    """A body as the first element of an array that has a second, empty one.
 
-    A JSON parser stops after the first value. Read as the first element of an array that has a
-    second, empty one, a body that something follows gives another number of elements or none.
+    A JSON parser stops after the first value. Read this way, a body that something follows
+    gives another number of elements or none.
     """
-    read = F.from_json(F.concat(F.lit("["), "body", F.lit(",[]]")), _KNOWN_FIELDS, _STRICT)
+    return F.from_json(F.concat(F.lit("["), body, F.lit(",[]]")), _KNOWN_FIELDS, _STRICT)
+
+
+def _parsed(bodies: DataFrame, *extra: Column) -> DataFrame:
+    """One row per body: its identity and ``_elements``, null if the body is not an array of objects."""
+    read = _read(F.col("body"))
     one = bodies.select("upload_id", "endpoint", "received_at", *extra, read.alias("_read"))
     return one.withColumn("_elements", F.when(F.size("_read") == 2, F.get("_read", F.lit(0)))).drop("_read")
 
@@ -90,6 +95,13 @@ def _status(elements: Column) -> Column:
     return F.when(F.size(elements) == 0, STATUS_EMPTY).when(is_ok, STATUS_OK).otherwise(STATUS_REJECTED)
 
 
+def keep_sound(objects: Column) -> Column:
+    """Those of the JSON texts ``objects`` that alone in an array would make a valid upload."""
+    read = F.transform(objects, lambda text: F.struct(text.alias("text"), _read(F.concat(F.lit("["), text, F.lit("]"))).alias("read")))
+    sound = F.filter(read, lambda one: (F.size(one["read"]) == 2) & (_status(F.get(one["read"], F.lit(0))) == STATUS_OK))
+    return F.transform(sound, lambda one: one["text"])
+
+
 def parse_uploads(bodies: DataFrame) -> DataFrame:
     """Judge and decode every upload body.
 
