@@ -121,16 +121,16 @@ def _sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _bucket_members(sketches: DataFrame) -> DataFrame:
-    """One row per text and band that it shares with another text: ``bucket``, ``id`` and ``marks``,
-    turned so that the band comes first.
+    """One row per text and band that it shares with another text: ``bucket``, ``id``, ``buckets`` (all
+    that the text is in) and ``marks``, turned so that the band comes first.
 
     Nearly all buckets hold one text. Only keys and ids are shuffled to find the others.
     """
     placed = sketches.select("id", F.posexplode("buckets").alias("band", "bucket"))
     shared = settled(placed.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket"), "shared-buckets")
-    members = settled(placed.join(shared, "bucket", "left_semi"), "bucket-members").join(sketches.select("id", "marks"), "id")
+    members = settled(placed.join(shared, "bucket", "left_semi"), "bucket-members").join(sketches, "id")
     turned = F.concat(F.expr(f"substring(marks, band * {ROWS} + 1)"), F.expr(f"substring(marks, 1, band * {ROWS})"))
-    return settled(members.select("id", "bucket", turned.alias("marks")), "marked-members")
+    return settled(members.select("id", "bucket", "buckets", turned.alias("marks")), "marked-members")
 
 
 def _nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,28 +167,37 @@ def _nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _near_in_order(labelled: DataFrame) -> DataFrame:
     """Candidates (``a``, ``b``) among neighbours in the sorted buckets."""
-    spread = labelled.repartitionByRange("bucket", "marks", "id").sortWithinPartitions("bucket", "marks", "id")
+    spread = labelled.drop("buckets").repartitionByRange("bucket", "marks", "id").sortWithinPartitions("bucket", "marks", "id")
     return spread.mapInArrow(_nearest, "a string, b string")
 
 
 def _compare_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """All pairs between two blocks (``some``, ``others``) that differ in class and agree in enough registers."""
+    """All pairs between two blocks (``some``, ``others``) that differ in class and agree in enough registers.
 
-    def unpack(block: pa.StructArray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    Texts that share several buckets are paired in the first of them only, and once if neither is
+    in the largest class, ``main``.
+    """
+    def unpack(block: pa.StructArray) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
         marks = np.frombuffer(b"".join(block.field("marks").to_pylist()), np.uint8).reshape(-1, REGISTERS)
-        return block.field("id"), block.field("root").to_numpy(zero_copy_only=False), marks
+        buckets = block.field("buckets").flatten().to_numpy().reshape(len(marks), -1)
+        return np.array(block.field("id").to_pylist(), np.bytes_), block.field("root").to_numpy(zero_copy_only=False), marks, buckets
 
     for batch in batches:
         left, right = [], []
-        for some, others in zip(batch.column("some"), batch.column("others")):
-            (ids, roots, marks), (other_ids, other_roots, other_marks) = unpack(some.values), unpack(others.values)
+        for bucket, main, some, others in zip(*(batch.column(c).to_pylist() for c in ("bucket", "main")),
+                                              batch.column("some"), batch.column("others")):
+            (ids, roots, marks, buckets), (other_ids, other_roots, other_marks, other_buckets) = unpack(some.values), unpack(others.values)
             for row in range(len(ids)):
                 alike = (other_marks == marks[row]).mean(axis=1, dtype=np.float32) >= SKETCH_FLOOR
-                partners = np.flatnonzero(alike & (other_roots != roots[row]))
-                left.append(ids.take(pa.array(np.full(len(partners), row))))
-                right.append(other_ids.take(pa.array(partners)))
+                once = (other_roots == main) | (other_ids > ids[row])
+                partners = np.flatnonzero(alike & once & (other_roots != roots[row]))
+                first = (other_buckets[partners] == buckets[row]).argmax(axis=1)
+                partners = partners[buckets[row][first] == bucket]
+                left.append(np.full(len(partners), ids[row]))
+                right.append(other_ids[partners])
         if left:
-            yield pa.RecordBatch.from_arrays([pa.concat_arrays(left), pa.concat_arrays(right)], ["a", "b"])
+            pairs = [pa.array(np.concatenate(side).astype(str), pa.string()) for side in (left, right)]
+            yield pa.RecordBatch.from_arrays(pairs, ["a", "b"])
 
 
 def _rest_of_buckets(labelled: DataFrame) -> DataFrame:
@@ -204,13 +213,13 @@ def _rest_of_buckets(labelled: DataFrame) -> DataFrame:
 
     def blocks(part: DataFrame, name: str) -> DataFrame:
         block = F.pmod(F.xxhash64("id"), "blocks").alias("block")
-        return part.groupBy("bucket", "blocks", block).agg(F.collect_list(F.struct("id", "root", "marks")).alias(name))
+        return part.groupBy("bucket", "main", "blocks", block).agg(F.collect_list(F.struct("id", "root", "marks", "buckets")).alias(name))
 
     # each block of texts outside the largest class meets each block of its bucket, in a task of its own
-    some = blocks(rows.where("root != main"), "some").select("bucket", "some", F.explode(
+    some = blocks(rows.where("root != main"), "some").select("bucket", "main", "some", F.explode(
         F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"))
-    met = some.join(blocks(rows, "others"), ["bucket", "block"])
-    return met.select("some", "others").mapInArrow(_compare_blocks, "a string, b string")
+    met = some.join(blocks(rows, "others").drop("main"), ["bucket", "block"])
+    return met.select("bucket", "main", "some", "others").mapInArrow(_compare_blocks, "a string, b string")
 
 
 def link_texts(docs: DataFrame) -> DataFrame:

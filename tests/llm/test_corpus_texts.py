@@ -140,5 +140,11 @@ def test_no_candidate_between_classes_of_a_bucket_is_missed(spark):
         rows.append((f"t{i}", bucket, marks.astype(np.uint8), "r" if bucket == 2 or i % 5 else f"r{i % 3}"))
     expected = {tuple(sorted((a, b))) for a, p, x, r in rows for b, q, y, s in rows
                 if p == q and r != s and (x == y).mean(dtype=np.float32) >= SKETCH_FLOOR}
-    labelled = spark.createDataFrame([(i, b, m.tobytes(), r) for i, b, m, r in rows], "id string, bucket long, marks binary, root string")
-    assert {tuple(sorted(r)) for r in _rest_of_buckets(labelled).collect()} == expected
+    # a third of the texts share bucket 9 too, where none of their pairs may be found again
+    shared = [(i, b, m.tobytes(), r, [b, 9 if n % 3 == 0 else 100 + n]) for n, (i, b, m, r) in enumerate(rows)]
+    twice = shared + [(i, 9, m, r, both) for i, _, m, r, both in shared if both[1] == 9]
+    labelled = spark.createDataFrame(twice, "id string, bucket long, marks binary, root string, buckets array<long>")
+    across = {tuple(sorted((a[0], b[0]))) for a in shared for b in shared if a[4][1] == b[4][1] == 9 and a[1] != b[1] and a[3] != b[3]
+              and (np.frombuffer(a[2], np.uint8) == np.frombuffer(b[2], np.uint8)).mean(dtype=np.float32) >= SKETCH_FLOOR}
+    found = [tuple(r) for r in _rest_of_buckets(labelled).collect()]
+    assert {tuple(sorted(r)) for r in found} == expected | across and len(found) == len(set(found))
