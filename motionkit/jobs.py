@@ -29,8 +29,9 @@ from motionkit.plans import ingest as ingest_plans
 from motionkit.plans import training
 from motionkit.plans.backtest import backtest
 from motionkit.plans import upload_features as uf
-from motionkit.schemas import FEATURE_COLUMNS
+from motionkit.schemas import FEATURE_COLUMNS, FEATURE_KEY, SAMPLE_KEY
 from motionkit.sources import uploads as up
+from motionkit.sources.compaction import compact
 from motionkit.sources.csv_exports import quarantined_axis_lines, read_axis_csv
 from motionkit.sources.quarantine import set_aside
 from motionkit.sources.tables import TableStore
@@ -395,6 +396,11 @@ def unseen_device_error(spark: SparkSession, data_dir: str) -> DataFrame:
     return unseen_devices(table(spark, data_dir, FEATURES))
 
 
+def clean_training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored windows that probably carry the wrong activity; both models are refitted without them."""
+    return training.clean_training_labels(table(spark, data_dir, FEATURES), _model_store(spark, "models"))
+
+
 def backtest_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each forest that the ingest stream would have fitted classifies what arrived until the next."""
     return backtest(_uploads(spark, data_dir), table(spark, data_dir, FEATURES))
@@ -424,6 +430,15 @@ def read_samples_csv(spark: SparkSession, data_dir: str, quarantine: str | None
     return read_axis_csv(lines)
 
 
+def compact_tables(spark: SparkSession, data_dir: str, output: str | None = None, file_rows: int = 100_000) -> DataFrame:
+    """Write both stored tables as few files in key order to the folder ``output`` (default: a new
+    one), and list these files."""
+    output = output or new_workspace(spark, "compacted")
+    parts = [compact(rows, key, f"{output}/{name}", file_rows).select(F.lit(name).alias("table_name"), "*")
+             for name, rows, key in zip(("samples", "features"), _tables(spark, data_dir), (SAMPLE_KEY, FEATURE_KEY))]
+    return parts[0].unionByName(parts[1])
+
+
 def erase_device(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write all four tables without the busiest device to the folder ``output`` (default: a new
     one), and report how many rows of each were removed or altered."""

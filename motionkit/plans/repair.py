@@ -1,4 +1,5 @@
-"""Repairs of the stored tables: recover what rejected uploads hold, and take faulty uploads back."""
+"""Repairs of the stored tables: recover what rejected uploads hold, take faulty uploads back, and
+add features that a crash left out."""
 
 from __future__ import annotations
 
@@ -7,10 +8,13 @@ from pyspark.sql import functions as F
 
 from motionkit.config import DEFAULT_PARAMS, Params
 from motionkit.functions.checkpoints import reliable_checkpoint
+from motionkit.functions.features import window_features
 from motionkit.functions.json_text import json_objects
+from motionkit.functions.ordering import runs_in_groups
+from motionkit.operators.sessions import in_buckets
 from motionkit.plans.ingest import ingest_uploads
 from motionkit.plans.upload_features import upload_features
-from motionkit.schemas import FEATURE_KEY, FEATURE_TABLE_COLUMNS, SAMPLE_COLUMNS, SAMPLE_KEY
+from motionkit.schemas import FEATURE_KEY, FEATURE_TABLE_COLUMNS, PROFILE_COLUMNS, SAMPLE_COLUMNS, SAMPLE_KEY
 from motionkit.sources.tables import FEATURES, SAMPLES, TableStore
 from motionkit.sources.uploads import STATUS_REJECTED, explode_samples, keep_sound, parse_by_upload, parse_uploads
 
@@ -75,3 +79,39 @@ def retract_uploads(store: TableStore, bodies: DataFrame, faulty: DataFrame, par
         reports.append(changed.select(F.lit(name).alias("table_name"), "imei", F.col(key[1]).alias("timestamp"),
                                       "old_upload_id", F.col("next.upload_id").alias("new_upload_id")))
     return reports[0].unionByName(reports[1])
+
+
+def _uncovered_stretches(samples: DataFrame, features: DataFrame, params: Params) -> DataFrame:
+    """Unbroken runs of samples of one activity that no stored feature window of their device covers."""
+    width = params.window_ms
+    windows = in_buckets(features.select("imei", "timestamp_start", "timestamp_stop"), "timestamp_start", "timestamp_stop", width)
+    held = samples.select("imei", "activity", "timestamp", F.floor(F.col("timestamp") / F.lit(width)).cast("long").alias("_bucket"))
+    within = ((windows["imei"] == held["imei"]) & (windows["_bucket"] == held["_bucket"])
+              & (held["timestamp"] >= windows["timestamp_start"]) & (held["timestamp"] < windows["timestamp_stop"]))
+    # covered samples break a run, so they take part
+    marked = held.join(windows, within, "left_anti").withColumn("covered", F.lit(False)).unionByName(
+        held.join(windows, within, "left_semi").withColumn("covered", F.lit(True)))
+    runs = runs_in_groups(marked, ["imei"], "timestamp", "timestamp", params.max_gap_ms, params.order_bucket_ms,
+                          same=["activity", "covered"])
+    return runs.where(~F.col("covered") & (F.col("run_end") - F.col("run_start") > params.min_tail_ms)).select(
+        "imei", "run_start", "run_end")
+
+
+def backfill_missing_features(store: TableStore, params: Params = DEFAULT_PARAMS) -> DataFrame:
+    """Complete the feature table where samples were stored but their features were not.
+
+    Each stretch of samples without a feature window counts as one labelled upload of these samples
+    in time order, with the profile of its first. It has no gap that could leave a window empty, so
+    the stamps of its windows are their true bounds. Returns the rows appended.
+    """
+    samples, width = store.samples(), params.window_ms
+    stretches = reliable_checkpoint(_uncovered_stretches(samples, store.features(), params))
+    spread = in_buckets(stretches.withColumn("_after", F.col("run_end") + 1), "run_start", "_after", width)
+    held = samples.withColumn("_bucket", F.floor(F.col("timestamp") / F.lit(width)).cast("long"))
+    inside = held.join(spread, ["imei", "_bucket"]).where(F.col("timestamp").between(F.col("run_start"), F.col("run_end")))
+    start = F.col("timestamp") - (F.col("timestamp") - F.col("run_start")) % width
+    kept = inside.withColumn("timestamp_start", start).where(F.col("timestamp_start") < F.col("run_end") - params.min_tail_ms)
+    windows = window_features(kept, ["imei", "run_start", "timestamp_start"], params=params)
+    first = samples.select("imei", F.col("timestamp").alias("run_start"), *PROFILE_COLUMNS)
+    rows = windows.join(first, ["imei", "run_start"]).withColumn("timestamp_stop", F.col("timestamp_start") + width)
+    return store.insert_if_absent(FEATURES, rows, ["run_start"])

@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 
 from motionkit.config import DEFAULT_PARAMS, Params
 from motionkit.ml import classifiers as clf
+from motionkit.ml.evaluation import suspect_labels
 from motionkit.ml.registry import ModelStore
 from motionkit.operators.sessions import session_window_features
 from motionkit.plans.upload_features import upload_window_features
-from motionkit.schemas import FEATURE_COLUMNS
+from motionkit.schemas import FEATURE_COLUMNS, FEATURE_KEY
 
 SOURCE_FEATURES = "features"
 SOURCE_RAW = "raw"
@@ -105,8 +106,13 @@ def retrain_models(samples: DataFrame, features: DataFrame, store: ModelStore,
     With no training data nothing is fitted or saved. One row per fitted model:
     algorithm, source, training_rows, num_classes.
     """
-    spark = samples.sparkSession
-    n, source, models, data = _fit_all(training_rows(samples, features, params), params)
+    return fit_and_save(training_rows(samples, features, params), store, params)
+
+
+def fit_and_save(training: DataFrame, store: ModelStore, params: Params = DEFAULT_PARAMS) -> DataFrame:
+    """Fit both classifiers on training rows and save them; without rows the saved models stay as they are."""
+    spark = training.sparkSession
+    n, source, models, data = _fit_all(training, params)
     rows = []
     for algorithm, model in models.items():
         store.save(algorithm, model)
@@ -184,3 +190,14 @@ def count_towards_retrain(counts, pending: int, retrains: int, threshold: int):
             events.append((retrains, upload_id, pending))
             pending = 0
     return events, pending, retrains
+
+
+def clean_training_labels(features: DataFrame, store: ModelStore, params: Params = DEFAULT_PARAMS) -> DataFrame:
+    """Find stored windows that probably carry the wrong activity and refit both models without them.
+
+    Returns :func:`motionkit.ml.evaluation.suspect_labels`; the feature table stays as it is.
+    """
+    judged = suspect_labels(features, params=params)
+    trusted = features.join(judged.where("not suspect").select(*FEATURE_KEY), FEATURE_KEY, "left_semi")
+    fit_and_save(stored_training_rows(trusted), store, params)
+    return judged

@@ -9,7 +9,7 @@ from collections import Counter
 from builders import bodies_frame, element
 from motionkit.config import DEFAULT_PARAMS
 from motionkit.functions.ordering import runs_in_groups
-from motionkit.ml.evaluation import device_groups, unseen_devices
+from motionkit.ml.evaluation import deal, suspect_labels, unseen_devices
 from motionkit.operators.audit import audit_feature_windows
 from motionkit.operators.monitoring import activity_timeline
 from motionkit.plans.backtest import backtest
@@ -52,8 +52,8 @@ def test_runs_survive_the_widest_gap(spark):
 
 
 def features_frame(spark, rows):
-    """rows: (imei, activity, timestamp_start, mean_x); all other features are 0."""
-    full = [(i, 0, 0, 0, 0, a, float(x), *[0.0] * 10, t, t + 5000) for i, a, t, x in rows]
+    """rows: (imei, activity, timestamp_start, value of all features)."""
+    full = [(i, 0, 0, 0, 0, a, *[float(x)] * 11, t, t + 5000) for i, a, t, x in rows]
     return spark.createDataFrame(full, FEATURE_SCHEMA)
 
 
@@ -78,7 +78,7 @@ def test_no_device_is_tested_by_a_model_that_saw_it(spark):
     assert all(r.n_windows == 20 == r.predicted_0 + r.predicted_1 + r.predicted_2 for r in found)
     right = sum(r[f"predicted_{r.activity}"] for r in found) / sum(r.n_windows for r in found)
     assert right < 0.9
-    sizes = Counter(r.fold for r in device_groups(features, 5).collect())
+    sizes = Counter(r.fold for r in deal(features.select("imei").distinct(), 5).collect())
     assert sorted(sizes.values()) == [2, 2, 2, 3, 3]
     assert unseen_devices(features.where("imei = 1")).count() == 0
     assert {r.imei for r in unseen_devices(features.where("imei < 4")).collect()} == {1, 2, 3}
@@ -98,3 +98,15 @@ def test_backtest_splits_the_table_at_each_refit(spark):
     assert {r["count"] for r in per_upload} == {12} and len(FEATURE_COLUMNS) == 11
     assert [r[:4] for r in found] == [(1, "u1", 29, 7), (2, "u3", 36, 12), (3, "u5", 48, 24), (4, "u7", 72, 0)]
     assert all(0 <= r[4] <= r[3] for r in found)
+
+
+def test_wrong_labels_are_suspect(spark):
+    rng = random.Random(2)
+    rows = [(i % 7, i % 3, i * 5000, i % 3 * 10 + rng.random()) for i in range(400)]
+    wrong = set(range(0, 400, 20))
+    table = features_frame(spark, [(i, (a + 1) % 3 if n in wrong else a, t, x) for n, (i, a, t, x) in enumerate(rows)])
+    found = {r.timestamp_start // 5000: r for r in suspect_labels(table).collect()}
+    assert len(found) == 400 and all(sum(r.votes) == 10 for r in found.values())
+    suspect = {n for n, r in found.items() if r.suspect}
+    assert len(suspect & wrong) > 15 and len(suspect - wrong) < 10
+    assert suspect_labels(table.limit(1)).count() == 0

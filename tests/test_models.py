@@ -7,10 +7,12 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from motionkit import jobs
 from motionkit.ml import classifiers as clf
-from motionkit.ml.evaluation import feature_subsets, holdout_errors, subset_columns
+from motionkit.ml.evaluation import feature_subsets, holdout_errors, repeated_holdout, subset_columns
 from motionkit.ml.registry import ModelStore
-from motionkit.plans.training import recognize, retrain_models, training_rows
+from motionkit.operators.sessions import session_window_features
+from motionkit.plans.training import recognize, retrain_models, train_and_describe, training_rows, training_set_with_fallback
 from motionkit.schemas import FEATURE_COLUMNS, FEATURE_SCHEMA, SAMPLE_SCHEMA
 from motionkit.sources.uploads import parse_uploads
 
@@ -84,3 +86,46 @@ def test_holdout_split_is_seeded_and_complete(spark):
     assert a == b
     for r in a:
         assert r["n_train"] + r["n_test"] == 90 and 0.0 <= r["error"] <= 1.0
+
+
+def separable_features(spark):
+    """60 stored windows whose features all equal ten times their activity, but for 6 with another label."""
+    rows = [(i, 0, 0, 0, 0, (i + (i % 10 == 0)) % 3, *[i % 3 * 10.0] * 11, i, i + 5000) for i in range(60)]
+    return spark.createDataFrame(rows, FEATURE_SCHEMA)
+
+
+def test_descriptions_of_fitted_models(spark):
+    features, samples = separable_features(spark), spark.createDataFrame([], SAMPLE_SCHEMA)
+    tree = train_and_describe("decision_tree", samples, features).first().asDict()
+    assert tree == {"algorithm": "decision_tree", "num_classes": 3, "depth": 2, "num_nodes": 5, "training_rows": 60, "training_error": 0.1}
+    forest = train_and_describe("random_forest", samples, features).first().asDict()
+    assert 1 <= forest.pop("max_depth") <= 9
+    assert forest == {"algorithm": "random_forest", "num_classes": 3, "num_trees": 10, "training_rows": 60, "training_error": 0.1}
+
+
+def test_repeated_holdout_sums_up_its_splits(spark):
+    rows = training_rows(spark.createDataFrame([], SAMPLE_SCHEMA), separable_features(spark))
+    errors = [r.error for r in holdout_errors(rows, [1, 2, 3], algorithms=[clf.TREE]).collect()]
+    found = {r.algorithm: r for r in repeated_holdout(rows, repeats=3).collect()}
+    assert set(found) == {"random_forest", "decision_tree"}
+    row = found["decision_tree"]
+    assert (row.repeats, row.n_samples, row.n_features) == (3, 60, 11)
+    assert (row.min_error, row.max_error) == (min(errors), max(errors)) and abs(row.mean_error - sum(errors) / 3) < 1e-12
+
+
+def test_without_stored_features_training_rows_come_from_samples(spark):
+    rows = [(1, 0, 0, 0, 0, 2, t, t % 900 / 100, 1.0, 2.0) for t in range(0, 15_000, 100)]
+    samples = spark.createDataFrame(rows, SAMPLE_SCHEMA)
+    found = training_set_with_fallback(samples, spark.createDataFrame([], FEATURE_SCHEMA)).collect()
+    expected = [[r[c] for c in FEATURE_COLUMNS] for r in session_window_features(samples).collect()]
+    assert len(found) == 2 and {(r.source, r.label) for r in found} == {("raw", 2.0)}
+    assert sorted(r.features for r in found) == sorted(expected)
+
+
+def test_feature_subsets_hold_the_values_of_their_groups(spark, tmp_path):
+    row = (7, 0, 0, 0, 0, 1, *[float(i) for i in range(1, 12)], 5, 5005)
+    spark.createDataFrame([row], FEATURE_SCHEMA).write.parquet(str(tmp_path / "feature_store.parquet"))
+    found = {r.subset: r for r in jobs.feature_subsets(spark, str(tmp_path)).collect()}
+    assert len(found) == 31 and all((r.imei, r.timestamp_start, r.label) == (7, 5, 1.0) for r in found.values())
+    values = {"M": [1, 2, 3], "V": [4, 5, 6], "A": [7, 8, 9], "R": [10], "P": [11]}
+    assert all(r.features == [v for letter in subset for v in values[letter]] for subset, r in found.items())

@@ -10,9 +10,10 @@ from builders import T0, bodies_frame, element
 from motionkit import jobs
 from motionkit.functions.json_text import outer_objects
 from motionkit.plans.ingest import ingest_uploads, rebuild_tables
-from motionkit.plans.repair import retract_uploads, salvage_rejected
+from motionkit.plans.repair import backfill_missing_features, retract_uploads, salvage_rejected
 from motionkit.schemas import SAMPLE_COLUMNS
-from motionkit.sources.tables import TableStore
+from motionkit.sources.compaction import compact
+from motionkit.sources.tables import FEATURES, SAMPLES, TableStore
 
 IMEI, OTHER = 350000000000001, 350000000000002
 
@@ -98,3 +99,34 @@ def test_erased_device_is_in_no_table(spark, tmp_path):
     again = jobs.erasure.erase_device(*(spark.read.parquet(str(tmp_path / f"clean/{t}.parquet")) for t in (
         "sample_store", "feature_store", "upload_bodies", "csv_exports")), IMEI, str(tmp_path / "again"))
     assert all(r.rows_removed == r.rows_altered == 0 for r in again.collect())
+
+
+def test_missing_features_are_added_once(spark, tmp_path):
+    store = new_store(spark, tmp_path / "store")
+    # one upload each: 20 s, then a gap, 12 s of two activities, and a piece too short for a window
+    pieces = [(0, 20_000, 1), (50_000, 56_000, 1), (56_100, 62_000, 2), (90_000, 92_500, 1)]
+    bodies = bodies_frame(spark, [(f"u{i}", [element(t, x=t % 700, y=1, activity=a) for t in range(lo, hi + 1, 100)])
+                                  for i, (lo, hi, a) in enumerate(pieces)])
+    ingest_uploads(store, bodies)
+    samples, complete = contents(store)
+    assert len(complete) == 4 + 1 + 1
+    lost = store.features().where("timestamp_start in (5000, 10000, 50000, 56100)")
+    store.replace_rows(FEATURES, lost, lost.limit(0))
+    assert store.features().count() == 2
+    added = backfill_missing_features(store)
+    assert sorted(r.timestamp_start for r in added.collect()) == [5000, 10_000, 50_000, 56_100]
+    after = contents(store)
+    assert after[0] == samples
+    assert [[round(v, 6) for v in r] for r in after[1]] == [[round(v, 6) for v in r] for r in complete]
+    assert backfill_missing_features(store).count() == 0
+
+
+def test_compacted_files_follow_each_other(spark, tmp_path):
+    rows = spark.range(5000).selectExpr("id % 3 as imei", "id * 7919 % 5000 as timestamp", "id as x").repartition(20)
+    files = compact(rows, ["imei", "timestamp"], str(tmp_path / SAMPLES), 400).orderBy("file_no").collect()
+    spans = [((r.first_imei, r.first_timestamp), (r.last_imei, r.last_timestamp)) for r in files]
+    assert [r.file_no for r in files] == list(range(1, len(files) + 1)) and 13 <= len(files) <= 26
+    assert all(r.n_rows <= 400 for r in files) and sum(r.n_rows for r in files) == 5000
+    assert all(a[0] <= a[1] < b[0] for a, b in zip(spans, spans[1:]))
+    assert sorted(spark.read.parquet(str(tmp_path / SAMPLES)).collect()) == sorted(rows.collect())
+    assert compact(rows.limit(0), ["imei", "timestamp"], str(tmp_path / "none"), 400).count() == 0
