@@ -1,9 +1,11 @@
 """Quality rules: fixed rules on word statistics, then robust multivariate outliers.
 
 Every text gets a vector of transformed statistics. For each language and source a
-minimum-covariance-determinant estimate (concentration steps from a median start) gives
-a centre and a covariance that junk cannot drag along while it is less than half of the
-group, and texts whose Mahalanobis distance from them is too large are rejected.
+minimum-covariance-determinant estimate gives a centre and a covariance that junk cannot
+drag along while it is less than half of the group: concentration steps run from several
+starts, and the result with the least determinant counts. It is blended with the estimate
+of the whole language, the more so the fewer texts the source has. Texts whose Mahalanobis
+distance from the blend is too large are rejected.
 
 Everything is DataFrame expressions: the statistics are one pass over the texts, the
 estimate only aggregates over the narrow statistics table, and a group of any size
@@ -36,8 +38,10 @@ CONCENTRATION_STEPS = 3
 #: Squared distance beyond which a text is rejected; a normal text passes it with
 #: probability below 1e-9.
 MAX_DISTANCE = 50.0
-#: Smaller groups are judged together with the other small groups of their language.
-MIN_GROUP = 50
+#: Quantiles of each statistic that the estimate starts from.
+STARTS = (0.5, 0.25, 0.75)
+#: A source with this many texts is judged half by its own estimate, half by its language's.
+HALF_TRUSTED = 50
 
 
 def _repeat_words(words: Column) -> Column:
@@ -117,56 +121,74 @@ def _with_distance(rows: DataFrame) -> DataFrame:
     return rows.withColumn("distance", total)
 
 
-def _factor(groups: DataFrame, names: list[str]) -> DataFrame:
-    """Add the Cholesky factor of each group's covariance ``c_i_j``, floors included."""
+def _pairs() -> list[tuple[int, int]]:
+    return [(i, j) for i in range(len(FEATURES)) for j in range(i + 1)]
+
+
+def _factor(groups: DataFrame) -> DataFrame:
+    """Add the Cholesky factor ``l_i_j`` of each group's covariance ``c_i_j``, floors included."""
     floors = list(FEATURES.values())
-    for i in range(len(names)):
+    for i in range(len(FEATURES)):
         for j in range(i + 1):
             rest = F.col(f"c_{i}_{j}") + (F.lit(floors[i] ** 2) if i == j else F.lit(0.0))
             for k in range(j):
                 rest = rest - F.col(f"l_{i}_{k}") * F.col(f"l_{j}_{k}")
             rest = F.sqrt(F.greatest(rest, F.lit(floors[i] ** 2))) if i == j else rest / F.col(f"l_{j}_{j}")
             groups = groups.withColumn(f"l_{i}_{j}", rest)
-    return groups.drop(*[f"c_{i}_{j}" for i in range(len(names)) for j in range(i + 1)])
+    return groups
 
 
-def _with_group(rows: DataFrame, groups: DataFrame) -> DataFrame:
+def _with_group(rows: DataFrame, groups: DataFrame, by: list[str]) -> DataFrame:
     """Join each row with what is known of its group; missing names are a group too."""
-    right = groups.withColumnsRenamed({"lang": "g_lang", "pool": "g_pool"})
-    on = F.col("lang").eqNullSafe(F.col("g_lang")) & F.col("pool").eqNullSafe(F.col("g_pool"))
-    return rows.join(right, on).drop("g_lang", "g_pool")
+    right = groups.withColumnsRenamed({c: f"g_{c}" for c in by})
+    on = [F.col(c).eqNullSafe(F.col(f"g_{c}")) for c in by]
+    return rows.join(right, on).drop(*[f"g_{c}" for c in by])
 
 
-def robust_estimate(rows: DataFrame) -> DataFrame:
-    """Centre and Cholesky factor per (lang, pool) by minimum covariance determinant."""
+def robust_estimate(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Centre ``m_i`` and covariance ``c_i_j`` of each group by minimum covariance determinant, and its size ``n``."""
     names = list(FEATURES)
-    keys = ["lang", "pool"]
-    quartiles = rows.groupBy(keys).agg(*[F.percentile_approx(n, [0.25, 0.5, 0.75], 1000).alias(n) for n in names])
-    groups = quartiles.select(
-        *keys,
-        *[F.get(n, F.lit(1)).alias(f"m_{i}") for i, n in enumerate(names)],
-        *[
-            (F.pow((F.get(n, F.lit(2)) - F.get(n, F.lit(0))) / 1.349, 2) if i == j else F.lit(0.0)).alias(f"c_{i}_{j}")
-            for i, n in enumerate(names)
-            for j in range(i + 1)
-        ],
-    )
-    groups = settled(_factor(groups, names), "quality-groups")
+    quantiles = rows.groupBy(keys).agg(
+        F.count("*").alias("n"), *[F.percentile_approx(n, [0.25, 0.75, *STARTS], 1000).alias(n) for n in names])
+    groups = quantiles.select(*keys, "n", F.explode(F.sequence(F.lit(2), F.lit(1 + len(STARTS)))).alias("start"), *names).select(
+        *keys, "n", "start", *[F.get(n, "start").alias(f"m_{i}") for i, n in enumerate(names)],
+        *[(F.pow((F.get(names[i], F.lit(1)) - F.get(names[i], F.lit(0))) / 1.349, 2) if i == j else F.lit(0.0)).alias(f"c_{i}_{j}")
+          for i, j in _pairs()])
+    groups = settled(_factor(groups), "quality-groups")
+    each = [*keys, "start"]
     for _ in range(CONCENTRATION_STEPS):
-        near = _with_distance(_with_group(rows, groups)).select(*keys, *names, "distance")
-        cuts = near.groupBy(keys).agg(F.percentile_approx("distance", SUPPORT, 1000).alias("cut"))
-        core = _with_group(near, cuts).where("distance <= cut")
-        sums = core.groupBy(keys).agg(
-            *[F.avg(n).alias(f"m_{i}") for i, n in enumerate(names)],
-            *[F.covar_pop(n, names[j]).alias(f"v_{i}_{j}") for i, n in enumerate(names) for j in range(i + 1)],
-        )
-        scaled = sums.select(
-            *keys,
-            *[f"m_{i}" for i in range(len(names))],
-            *[(CONSISTENCY * F.col(f"v_{i}_{j}")).alias(f"c_{i}_{j}") for i in range(len(names)) for j in range(i + 1)],
-        )
-        groups = settled(_factor(scaled, names), "quality-groups")
-    return groups
+        near = _with_distance(_with_group(rows, groups, keys)).select(*each, "n", *names, "distance")
+        cuts = near.groupBy(each).agg(F.percentile_approx("distance", SUPPORT, 1000).alias("cut"))
+        core = _with_group(near, cuts, each).where("distance <= cut")
+        sums = core.groupBy(each).agg(
+            F.first("n").alias("n"), *[F.avg(n).alias(f"m_{i}") for i, n in enumerate(names)],
+            *[(CONSISTENCY * F.covar_pop(names[i], names[j])).alias(f"c_{i}_{j}") for i, j in _pairs()])
+        groups = settled(_factor(sums), "quality-groups")
+    size = sum((F.log(f"l_{i}_{i}") for i in range(len(names))), F.lit(0.0))  # half the determinant's logarithm
+    kept = [*[f"m_{i}" for i in range(len(names))], *[f"c_{i}_{j}" for i, j in _pairs()]]
+    least = groups.groupBy(keys).agg(F.first("n").alias("n"), F.min_by(F.struct(*kept), F.struct(size, F.col("start"))).alias("best"))
+    return least.select(*keys, "n", "best.*")
+
+
+def blended_estimate(rows: DataFrame) -> DataFrame:
+    """Centre and Cholesky factor per (lang, source): those of a mixture of the source and its language.
+
+    The source's share grows smoothly with its number of texts.
+    """
+    names = ["n", *[f"m_{i}" for i in range(len(FEATURES))], *[f"c_{i}_{j}" for i, j in _pairs()]]
+    whole = robust_estimate(rows, ["lang"]).withColumnsRenamed({c: f"w_{c}" for c in names})
+    both = _with_group(robust_estimate(rows, ["lang", "source"]), whole, ["lang"])
+    share = F.col("n") / (F.col("n") + HALF_TRUSTED)
+
+    def mixed(name: str) -> Column:
+        return share * F.col(name) + (1 - share) * F.col(f"w_{name}")
+
+    def apart(i: int) -> Column:
+        return F.col(f"m_{i}") - F.col(f"w_m_{i}")
+
+    blend = both.select("lang", "source", *[mixed(f"m_{i}").alias(f"m_{i}") for i in range(len(FEATURES))],
+                        *[(mixed(f"c_{i}_{j}") + share * (1 - share) * apart(i) * apart(j)).alias(f"c_{i}_{j}") for i, j in _pairs()])
+    return settled(_factor(blend), "quality-groups")
 
 
 def judge_quality(texts: DataFrame) -> DataFrame:
@@ -178,16 +200,7 @@ def judge_quality(texts: DataFrame) -> DataFrame:
     """
     rows = settled(_vectors(text_statistics(texts)), "quality-statistics")
     good = rows.where("not base_failed")
-    counts = good.groupBy("lang", "source").agg(F.count("*").alias("n"))
-    pools = settled(
-        counts.select("lang", "source", F.struct((F.col("n") < MIN_GROUP).alias("small"),
-                      F.when(F.col("n") >= MIN_GROUP, F.col("source")).alias("name")).alias("pool")),
-        "quality-pools",
-    ).withColumnsRenamed({"lang": "p_lang", "source": "p_source"})
-    pooled = good.join(
-        pools, F.col("lang").eqNullSafe(F.col("p_lang")) & F.col("source").eqNullSafe(F.col("p_source"))
-    ).drop("p_lang", "p_source")
-    judged = _with_distance(_with_group(pooled, robust_estimate(pooled)))
+    judged = _with_distance(_with_group(good, blended_estimate(good), ["lang", "source"]))
     failed = rows.where("base_failed").withColumn("distance", F.lit(None).cast("double"))
     result = judged.select(failed.columns).unionByName(failed)
     return result.withColumn("kept", ~F.col("base_failed") & (F.col("distance") <= MAX_DISTANCE)).drop(*FEATURES)

@@ -223,6 +223,7 @@ def remove_repeats(docs: DataFrame, keep: list[str]) -> DataFrame:
 
 
 def repeated_spans_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bytes and spans removed from every document, with the hash of what is kept."""
+    """Bytes and spans removed from every document, with the hash of what is kept and whether anything repeats."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
-    return remove_repeats(docs, ["doc_id"]).select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    return remove_repeats(docs, ["doc_id"]).select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"),
+                                                (F.col("n_removed") > 0).alias("has_repeats"))

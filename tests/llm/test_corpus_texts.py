@@ -94,7 +94,9 @@ def test_repeated_spans(texts, make_documents, save_table, spark):
         runs = len(re.findall(b"\1+", bytes(gone)))
         expected[i, len(t), sum(gone), runs, sha(bytes(c for c, g in zip(t, gone) if not g))] += 1
     folder = save_table("documents", make_documents(docs))
-    assert Counter(map(tuple, repeated_spans_report(spark, folder).collect())) == expected
+    found = repeated_spans_report(spark, folder).collect()
+    assert Counter(tuple(r)[:5] for r in found) == expected
+    assert all(r.has_repeats == (r.n_removed > 0) for r in found)
 
 
 def test_near_duplicate_classes(texts, make_documents, save_table, spark):

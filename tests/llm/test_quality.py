@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
 from collections import defaultdict
 
-from motionkit.llm.quality import keep_good, quality_report
+import numpy as np
+
+from motionkit.llm.quality import (CONCENTRATION_STEPS, CONSISTENCY, FEATURES, STARTS, keep_good, quality_report,
+                                   robust_estimate)
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 VOCABULARY = "the of and house river garden stone walk light under over morning quiet green long road".split()
@@ -74,3 +78,41 @@ def test_mostly_duplicate_lines_go_and_a_third_stays(make_documents):
 
 def test_empty_table(make_documents):
     assert keep_good(make_documents([])).collect() == []
+
+
+def plain_estimate(rows, starts, steps):
+    """Centre and covariance of the start whose concentrated half has the least determinant."""
+    def quantile(values, share):
+        return np.sort(values, axis=0)[max(0, math.ceil(share * len(values)) - 1)]
+
+    floors = np.diag(np.array(list(FEATURES.values())) ** 2)
+    spread = (quantile(rows, 0.75) - quantile(rows, 0.25)) / 1.349
+    results = []
+    for start in starts:
+        centre, covariance = quantile(rows, start), np.diag(spread**2)
+        for _ in range(steps):
+            away = rows - centre
+            distance = np.einsum("ij,jk,ik->i", away, np.linalg.inv(covariance + floors), away)
+            core = rows[distance <= quantile(distance, 0.5)]
+            centre, covariance = core.mean(axis=0), CONSISTENCY * np.cov(core.T, bias=True)
+        results.append((np.linalg.det(covariance + floors), centre, covariance))
+    return min(results, key=lambda r: r[0])[1:]
+
+
+def test_estimate_has_the_least_determinant_of_all_starts(spark):
+    rng = np.random.default_rng(4)
+    good = rng.multivariate_normal([2, 1, 1, 1], np.diag([0.3, 0.2, 0.2, 0.4]) + 0.1, 220)
+    rows = np.concatenate([good, rng.normal(4, 0.2, (180, 4))])  # the median lies between the two clouds
+    frame = spark.createDataFrame([("en", *map(float, r)) for r in rows], "lang string, " + ", ".join(f"{n} double" for n in FEATURES))
+    found = robust_estimate(frame, ["lang"]).first()
+    centre, covariance = plain_estimate(rows, STARTS, CONCENTRATION_STEPS)
+    assert found.n == 400 and np.allclose([found[f"m_{i}"] for i in range(4)], centre)
+    assert np.allclose([found[f"c_{i}_{j}"] for i in range(4) for j in range(i + 1)], [covariance[i, j] for i in range(4) for j in range(i + 1)])
+
+
+def test_small_sources_lean_on_their_language(make_documents):
+    rng = random.Random(8)
+    clean = [(i, prose(rng, rng.randint(30, 300)), "en", "web") for i in range(200)]
+    few = [(1000 + i, prose(rng, 60).replace(" ", " #$%& "), "en", "tiny") for i in range(3)] + [(2000, prose(rng, 60), "en", "tiny")]
+    kept = {r.doc_id for r in keep_good(make_documents(clean + few)).collect()}
+    assert kept >= {r[0] for r in clean} | {2000}
