@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Callable
+from functools import wraps
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
@@ -18,6 +19,8 @@ from motionkit.functions.checkpoints import new_workspace
 
 #: ASCII white space: space, tab, line feed, vertical tab, form feed, carriage return.
 SPACE_CLASS = r"[\x20\x09-\x0D]"
+#: Column that holds what an operator doesn't need to see.
+ASIDE = "_aside"
 #: What separates words once letters are lower case: ASCII that is neither letter nor digit.
 NON_WORD_CLASS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -46,6 +49,25 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
+def beside_other_columns(*needed: str) -> Callable:
+    """For operators whose first argument is a table: let them see the columns ``needed`` alone.
+
+    All other columns are kept aside in one, so that none can clash with what the operator works
+    with. They come back under their names, but for those that the operator itself adds.
+    """
+    def wrap(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+        @wraps(operator)
+        def run(table: DataFrame, *args, **options) -> DataFrame:
+            others = [c for c in table.columns if c not in needed]
+            # the constant is there for tables without other columns
+            aside = F.struct(F.lit(0).alias("_"), *[table[c] for c in others]).alias(ASIDE)
+            done = operator(table.select(*needed, aside), *args, **options)
+            back = [F.col(ASIDE)[c].alias(c) for c in others if c not in done.columns]
+            return done.select(*back, *[c for c in done.columns if c != ASIDE])
+        return run
+    return wrap
+
+
 def text_keys(text: Column) -> list[Column]:
     """The content key of a text (null counts as empty) as columns ``k1`` and ``k2``."""
     whole = F.coalesce(text, F.lit(""))

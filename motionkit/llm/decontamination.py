@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motionkit.llm.common import join_hashes, let, plain_words, settled, text_keys
+from motionkit.llm.common import ASIDE, beside_other_columns, join_hashes, let, plain_words, settled, text_keys
 
 WINDOW = 13
 #: A document is contaminated when at least one word in this many is hit.
@@ -78,15 +78,18 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> tuple[DataFrame
     windows = items.select("item", "words", F.explode(F.concat(*[_windows(F.col("words"), n) for n in lengths])).alias("window"))
     windows = settled(windows.where(own).select("item", "window.w1", "window.w2").distinct(), "benchmark-windows")
 
-    others = [c for c in docs.columns if c != "text"]
-    split = docs.select(*others, *text_keys(docs["text"]), plain_words(docs["text"]).alias("words"))
-    marked = settled(split.select(*others, "k1", "k2", F.size("words").cast("long").alias("n_words"),
-                                  marks(F.col("words"), short).alias("marks")), "document-marks")
+    @beside_other_columns("text")
+    def marked_texts(texts: DataFrame) -> DataFrame:
+        split = texts.select(ASIDE, *text_keys(texts["text"]), plain_words(texts["text"]).alias("words"))
+        return split.select(ASIDE, "k1", "k2", F.size("words").cast("long").alias("n_words"),
+                            marks(F.col("words"), short).alias("marks"))
+
+    marked = settled(marked_texts(docs), "document-marks")
     near = marked.select("k1", "k2", F.explode("marks").alias("mark")).join(known, "mark", "left_semi")
     near = settled(near.select("k1", "k2").distinct(), "near-benchmark").toDF("n1", "n2")
 
     k1, k2 = text_keys(docs["text"])
-    texts = docs.join(near, (k1 == near["n1"]) & (k2 == near["n2"])).select("n1", "n2", plain_words(docs["text"]).alias("words"))
+    texts = docs.join(near, (k1 == near["n1"]) & (k2 == near["n2"])).select(near["n1"], near["n2"], plain_words(docs["text"]).alias("words"))
     places = texts.select("n1", "n2", F.explode(F.concat(*[_windows(F.col("words"), n) for n in lengths])).alias("window"))
     places = places.select("n1", "n2", "window.*")
     found = settled(places.join(windows.select("w1", "w2").distinct(), ["w1", "w2"], "left_semi").distinct(), "benchmark-hits")

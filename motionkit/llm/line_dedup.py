@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motionkit.llm.common import ascii_lower, let, settled, text_keys
+from motionkit.llm.common import beside_other_columns, ascii_lower, let, settled, text_keys
 
 MIN_DOCUMENTS = 10
 BATCHES = 4
@@ -71,8 +71,9 @@ def _without(lines: Column, dropped: Column) -> Column:
     return F.flatten(let(F.concat(dropped, F.array(F.size(lines))), between))
 
 
+@beside_other_columns("text")
 def drop_common_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, batches: int = BATCHES) -> DataFrame:
-    """Add ``n_lines``, ``n_dropped`` and ``kept_text`` to every row of ``docs``.
+    """Add ``n_lines``, ``n_dropped`` and ``kept_text`` to every row of ``docs``, in place of any columns of these names.
 
     A null text counts as empty: one empty line, which stays, as all blank lines do.
     Repeated rows count as documents of their own. Text that loses all its lines is empty.

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motionkit.llm.common import join_hashes, let, settled, space_words, text_keys
+from motionkit.llm.common import beside_other_columns, join_hashes, let, settled, space_words, text_keys
 
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
@@ -191,12 +191,13 @@ def blended_estimate(rows: DataFrame) -> DataFrame:
     return settled(_factor(blend), "quality-groups")
 
 
+@beside_other_columns("text", "lang", "source")
 def judge_quality(texts: DataFrame) -> DataFrame:
     """Judge every row of ``texts`` (columns ``text``, ``lang``, ``source``, others kept).
 
     Returns the other columns with the statistics, ``base_failed``, ``distance`` (null
     where the fixed rules already reject) and ``kept``. A null or empty text has no words
-    and fails. Rows whose language or source is null form groups of their own.
+    and fails. Columns named like a statistic are replaced. Rows whose language or source is null form groups of their own.
     """
     rows = settled(_vectors(text_statistics(texts)), "quality-statistics")
     good = rows.where("not base_failed")

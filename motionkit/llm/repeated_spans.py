@@ -214,9 +214,9 @@ def remove_repeats(docs: DataFrame, keep: list[str]) -> DataFrame:
     """
     spans = find_repeats(docs).withColumnsRenamed({"k1": "s1", "k2": "s2"})
     k1, k2 = text_keys(docs["text"])
-    rows = docs.join(spans, (k1 == F.col("s1")) & (k2 == F.col("s2")), "left").select(
+    rows = docs.join(spans, (k1 == spans["s1"]) & (k2 == spans["s2"]), "left").select(
         F.struct(*[docs[c] for c in keep]).alias("row"),
-        F.encode(F.coalesce(docs["text"], F.lit("")), "UTF-8").alias("text"), "spans")
+        F.encode(F.coalesce(docs["text"], F.lit("")), "UTF-8").alias("text"), spans["spans"])
     row_type = rows.schema["row"].dataType.simpleString()
     return rows.mapInArrow(_remove, f"row {row_type}, n_bytes long, n_removed long, n_spans long, kept binary").select(
         "row.*", "n_bytes", "n_removed", "n_spans", "kept")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motionkit.llm.common import ascii_lower, settled
+from motionkit.llm.common import beside_other_columns, ascii_lower, settled
 
 #: (action, host, path).
 DEFAULT_RULES = [
@@ -55,8 +55,9 @@ def _expansions(host: Column, path: Column, labels: int, folders: int) -> Column
     return F.flatten(F.transform(hosts, lambda h: F.transform(prefixes, lambda p: F.concat(h, p))))
 
 
+@beside_other_columns("url")
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> DataFrame:
-    """Add ``host``, ``path``, ``rule`` and ``verdict`` to every row of ``pages``.
+    """Add ``host``, ``path``, ``rule`` and ``verdict`` to every row of ``pages``, in place of any columns of these names.
 
     ``rules`` has ``action``, ``host`` and ``path``. Of rules of equal length, a blocking
     one wins. A null URL or one without ``://`` has an empty host and path, which no rule
