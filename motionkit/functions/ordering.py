@@ -51,11 +51,11 @@ def runs_in_groups(df: DataFrame, keys: Sequence[str], start: str, end: str, max
 
 def order_in_groups(df: DataFrame, keys: Sequence[str], order: str, bucket_ms: int, *,
                     value: Column | None = None, previous: bool = False, following: bool = False,
-                    rank: bool = False) -> DataFrame:
+                    rank: bool = False, then: Sequence[str] = ()) -> DataFrame:
     """Attach neighbours and ranks of each row within ``keys`` ordered by ``order``.
 
-    ``order`` must be unique within a group. ``value`` (default: the order column)
-    is what the neighbour columns carry. Adds ``prev`` and/or ``next`` (null at the
+    ``order`` must be unique within a group, or for a mere rank be so together with the
+    columns ``then``. ``value`` (default: the order column) is what the neighbour columns carry. Adds ``prev`` and/or ``next`` (null at the
     group's ends) and ``seq``, the 1-based rank within the group.
     """
     keys = list(keys)
@@ -83,7 +83,7 @@ def order_in_groups(df: DataFrame, keys: Sequence[str], order: str, bucket_ms: i
     summary = summary.select(*carried)
 
     joined = tagged.join(summary, [*keys, SLICE], "inner")
-    within = Window.partitionBy(*keys, SLICE).orderBy(order)
+    within = Window.partitionBy(*keys, SLICE).orderBy(order, *then)
     out = joined
     if previous:
         out = out.withColumn("prev", F.coalesce(F.lag("_val").over(within), F.col("_carry_prev")))

@@ -23,12 +23,14 @@ from motionkit.ml.evaluation import holdout_errors
 from motionkit.ml.evaluation import repeated_holdout as run_repeated_holdout
 from motionkit.ml.evaluation import subset_columns, unseen_devices
 from motionkit.ml.registry import ModelStore
-from motionkit.operators import audit, lookups, monitoring, sessions, windows
+from motionkit.operators import audit, lookups, monitoring, sessions, smoothing, windows
 from motionkit.plans import erasure
 from motionkit.plans import ingest as ingest_plans
 from motionkit.plans import training
 from motionkit.plans.backtest import backtest
 from motionkit.plans import upload_features as uf
+from motionkit.plans.personal import personal_models as fit_personal_models
+from motionkit.plans.research_data import publish_samples
 from motionkit.schemas import FEATURE_COLUMNS, FEATURE_KEY, SAMPLE_KEY
 from motionkit.sources import uploads as up
 from motionkit.sources.compaction import compact
@@ -401,6 +403,11 @@ def clean_training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.clean_training_labels(table(spark, data_dir, FEATURES), _model_store(spark, "models"))
 
 
+def personal_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each device's own forest against the shared one; the better ones are saved for their devices."""
+    return fit_personal_models(table(spark, data_dir, FEATURES), _model_store(spark, "models"))
+
+
 def backtest_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each forest that the ingest stream would have fitted classifies what arrived until the next."""
     return backtest(_uploads(spark, data_dir), table(spark, data_dir, FEATURES))
@@ -448,6 +455,13 @@ def erase_device(spark: SparkSession, data_dir: str, output: str | None = None)
                                 device if device is not None else -1, output or new_workspace(spark, "without-device"))
 
 
+def publish_research_data(spark: SparkSession, data_dir: str, output: str | None = None, keys: str | None = None) -> DataFrame:
+    """Write the samples without device ids, real times and rare profiles to the folder ``output``, and
+    which number stands for which device to the folder ``keys`` (default: a new one each)."""
+    return publish_samples(table(spark, data_dir, SAMPLES), output or new_workspace(spark, "research-data"),
+                           keys or new_workspace(spark, "research-keys"))
+
+
 # ---- monitoring ----------------------------------------------------------------------------
 
 def upload_outcome_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -466,7 +480,7 @@ def _recognized_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
     _, model = training.load_or_train("random_forest", samples, features, _model_store(spark, "models"))
     windows = uf.upload_features(_uploads(spark, data_dir), endpoint="recognize", with_arrival=True)
     if model is None:
-        return windows.withColumn("prediction", F.lit(None).cast("long"))
+        return windows.withColumns({"votes": F.lit(None).cast("array<int>"), "prediction": F.lit(None).cast("long")})
     return clf.forest_votes(model, clf.with_vector(windows, FEATURE_COLUMNS, label=None))
 
 
@@ -482,6 +496,11 @@ def activity_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.activity_timeline(_recognized_by_device(spark, data_dir))
 
 
+def smooth_recognition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recognition results without flicker: the activities that fit the trees' votes with few changes."""
+    return smoothing.smooth_activities(_recognized_by_device(spark, data_dir))
+
+
 def audit_feature_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored feature window checked against the stored samples of its time range."""
     samples, features = _tables(spark, data_dir)

@@ -24,6 +24,10 @@ class ModelStore:
         self.spark = spark
         self.location = location.rstrip("/")
 
+    def of_device(self, imei: int) -> ModelStore:
+        """The store of one device's own models, apart from the shared ones."""
+        return ModelStore(self.spark, f"{self.location}/devices/{imei}")
+
     def _marks(self, algorithm: str) -> str:
         return f"{self.location}/{algorithm}/_complete"
 

@@ -98,6 +98,12 @@ def recognition_rollup(predicted: DataFrame) -> DataFrame:
     )
 
 
+def first_received(predicted: DataFrame, *columns: str) -> DataFrame:
+    """Each device's windows once, with ``columns`` from the upload that brought them first."""
+    first = F.min_by(F.struct(*columns), F.struct("received_at", "upload_id"))
+    return predicted.groupBy("imei", "window_start").agg(first.alias("first")).select("imei", "window_start", "first.*")
+
+
 def activity_timeline(predicted: DataFrame, params: Params = DEFAULT_PARAMS) -> DataFrame:
     """Unbroken stretches of one recognised activity per device.
 
@@ -107,10 +113,8 @@ def activity_timeline(predicted: DataFrame, params: Params = DEFAULT_PARAMS) ->
     most ``window_ms`` after the last one's end. Columns: imei, activity, stretch_start,
     stretch_end, n_windows.
     """
-    first = predicted.groupBy("imei", "window_start").agg(
-        F.min_by(F.struct("prediction"), F.struct("received_at", "upload_id")).alias("first"))
-    windows = first.select("imei", "window_start", F.try_add("window_start", F.lit(params.window_ms)).alias("window_end"),
-                           F.col("first.prediction").alias("activity"))
+    windows = first_received(predicted, "prediction").select("imei", "window_start", F.try_add("window_start", F.lit(params.window_ms)).alias("window_end"),
+                           F.col("prediction").alias("activity"))
     stretches = runs_in_groups(windows, ["imei"], "window_start", "window_end", params.window_ms, params.order_bucket_ms,
                                same=["activity"])
     return stretches.select("imei", "activity", F.col("run_start").alias("stretch_start"), F.col("run_end").alias("stretch_end"),
