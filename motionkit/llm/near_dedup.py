@@ -13,6 +13,8 @@ shingle sets. This repeats with the classes found so far until no link is added:
 round is linear in the texts, however many share a bucket. What then is left are buckets
 that hold more than one class. There every text outside the largest class is compared with
 the whole bucket, in blocks, so that no candidate is missed for being far away in the order.
+These texts get finer sketches first: most pairs left there fall just short of the similarity,
+and the more registers, the fewer of them must be verified for the same risk of missing a link.
 """
 
 from __future__ import annotations
@@ -37,6 +39,8 @@ REGISTERS = BANDS * ROWS
 #: Sketches that agree in fewer registers than this share are not verified: for a pair at
 #: similarity 0.8, that is more than four standard deviations below what is expected.
 SKETCH_FLOOR = 0.64
+#: Finer sketches for the rest of the buckets; their floor is as safe, at more than four standard deviations.
+FINE_REGISTERS, FINE_FLOOR = 3 * REGISTERS, 0.7
 #: How far apart in a sorted bucket two texts are compared.
 REACH = 32
 #: Texts in a block, about, where the rest of a bucket is compared block by block.
@@ -76,6 +80,7 @@ def sketch(hashes: np.ndarray, owner: np.ndarray, n_texts: int, weights: np.ndar
     least integer keeps both. A text without shingles has all registers at the maximum.
     """
     first = np.full(n_texts * registers, np.iinfo(np.uint64).max, np.uint64)
+    latest = np.zeros(n_texts, np.uint64)
     hashes = hashes.view(np.uint64)
     time = np.zeros(len(hashes), np.float32)
     arrival = np.uint64(0)
@@ -88,8 +93,9 @@ def sketch(hashes: np.ndarray, owner: np.ndarray, n_texts: int, weights: np.ndar
             register = owner * registers + ((random & np.uint64(0xFFFFFF)) % np.uint64(registers)).astype(np.int64)
             value = (time.view(np.uint32).astype(np.uint64) << np.uint64(32)) | (hashes & np.uint64(0xFFFFFFFF))
             np.minimum.at(first, register, value)
-            latest = (first.reshape(n_texts, registers).max(axis=1) >> np.uint64(32))[owner]
-            going = time.view(np.uint32) < latest
+            open_texts = np.flatnonzero(np.bincount(owner, minlength=n_texts))
+            latest[open_texts] = first.reshape(n_texts, registers)[open_texts].max(axis=1) >> np.uint64(32)
+            going = time.view(np.uint32) < latest[owner]
             hashes, owner, time = hashes[going], owner[going], time[going]
             weights = None if weights is None else weights[going]
     return (first & np.uint64(0xFFFFFFFF)).astype(np.uint32).reshape(n_texts, registers)
@@ -104,7 +110,8 @@ def _band_keys(marks: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def _sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sketch_parts(batches: Iterator[pa.RecordBatch], registers: int) -> Iterator[tuple[pa.Array, np.ndarray]]:
+    """Ids and sketches of a bounded number of shingles at a time."""
     for batch in batches:
         column = batch.column("shingles")
         ends = column.offsets.to_numpy().astype(np.int64)
@@ -113,13 +120,25 @@ def _sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             stop = max(start + 1, int(np.searchsorted(ends, ends[start] + CHUNK, side="right")) - 1)
             part = column.values.to_numpy(zero_copy_only=False)[ends[start] : ends[stop]]
             owner = np.repeat(np.arange(stop - start), np.diff(ends[start : stop + 1]))
-            marks = sketch(part, owner, stop - start)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id").slice(start, stop - start), pa.array(list(_band_keys(marks)), pa.list_(pa.int64())),
-                 pa.array([row.tobytes() for row in marks.astype(np.uint8)], pa.binary())], ["id", "buckets", "marks"])
+            yield batch.column("id").slice(start, stop - start), sketch(part, owner, stop - start, registers=registers)
             start = stop
 
 
+def _last_bytes(marks: np.ndarray) -> pa.Array:
+    return pa.array([row.tobytes() for row in marks.astype(np.uint8)], pa.binary())
+
+
+def _sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for ids, marks in _sketch_parts(batches, REGISTERS):
+        buckets = pa.array(list(_band_keys(marks)), pa.list_(pa.int64()))
+        yield pa.RecordBatch.from_arrays([ids, buckets, _last_bytes(marks)], ["id", "buckets", "marks"])
+
+
+def _fine_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for ids, marks in _sketch_parts(batches, FINE_REGISTERS):
+        yield pa.RecordBatch.from_arrays([ids, _last_bytes(marks)], ["id", "marks"])
+
+
 def _bucket_members(sketches: DataFrame) -> DataFrame:
     """One row per text and band that it shares with another text: ``bucket``, ``id``, ``buckets`` (all
     that the text is in) and ``marks``, turned so that the band comes first.
@@ -178,7 +197,7 @@ def _compare_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     in the largest class, ``main``.
     """
     def unpack(block: pa.StructArray) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
-        marks = np.frombuffer(b"".join(block.field("marks").to_pylist()), np.uint8).reshape(-1, REGISTERS)
+        marks = np.frombuffer(b"".join(block.field("marks").to_pylist()), np.uint8).reshape(-1, FINE_REGISTERS)
         buckets = block.field("buckets").flatten().to_numpy().reshape(len(marks), -1)
         return np.array(block.field("id").to_pylist(), np.bytes_), block.field("root").to_numpy(zero_copy_only=False), marks, buckets
 
@@ -188,7 +207,7 @@ def _compare_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                                               batch.column("some"), batch.column("others")):
             (ids, roots, marks, buckets), (other_ids, other_roots, other_marks, other_buckets) = unpack(some.values), unpack(others.values)
             for row in range(len(ids)):
-                alike = (other_marks == marks[row]).mean(axis=1, dtype=np.float32) >= SKETCH_FLOOR
+                alike = (other_marks == marks[row]).mean(axis=1, dtype=np.float32) >= FINE_FLOOR
                 once = (other_roots == main) | (other_ids > ids[row])
                 partners = np.flatnonzero(alike & once & (other_roots != roots[row]))
                 first = (other_buckets[partners] == buckets[row]).argmax(axis=1)
@@ -200,8 +219,8 @@ def _compare_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             yield pa.RecordBatch.from_arrays(pairs, ["a", "b"])
 
 
-def _rest_of_buckets(labelled: DataFrame) -> DataFrame:
-    """Candidates (``a``, ``b``) between the classes that share a bucket.
+def _rest_of_buckets(labelled: DataFrame, sets: DataFrame) -> DataFrame:
+    """Candidates (``a``, ``b``) between the classes that share a bucket; ``sets`` has the shingles of each id.
 
     Texts of a bucket's largest class are not compared with each other, so a large group
     of copies costs one pass for each block of texts that are not in it.
@@ -209,7 +228,9 @@ def _rest_of_buckets(labelled: DataFrame) -> DataFrame:
     classes = labelled.groupBy("bucket", "root").agg(F.count("*").alias("n"))
     mixed = classes.groupBy("bucket").agg(F.sum("n").alias("size"), F.max(F.struct("n", "root")).alias("largest"))
     mixed = settled(mixed.where("size > largest.n").select("bucket", "size", F.col("largest.root").alias("main")), "mixed-buckets")
-    rows = labelled.join(mixed, "bucket").withColumn("blocks", F.ceil(F.col("size") / BLOCK))
+    rows = labelled.drop("marks").join(mixed, "bucket").withColumn("blocks", F.ceil(F.col("size") / BLOCK))
+    fine = sets.join(rows.select("id").distinct(), "id", "left_semi").mapInArrow(_fine_batches, "id string, marks binary")
+    rows = rows.join(settled(fine, "fine-sketches"), "id")
 
     def blocks(part: DataFrame, name: str) -> DataFrame:
         block = F.pmod(F.xxhash64("id"), "blocks").alias("block")
@@ -246,7 +267,7 @@ def link_texts(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     classes = spark.createDataFrame([], "id string, root string")
     links = tested = spark.createDataFrame([], "a string, b string")
-    searches = [_near_in_order, _rest_of_buckets]
+    searches = [_near_in_order, lambda rows: _rest_of_buckets(rows, sets)]
     while searches:
         labelled = members.join(classes, "id", "left").withColumn("root", F.coalesce("root", "id"))
         found = searches[0](labelled)
@@ -257,7 +278,7 @@ def link_texts(docs: DataFrame) -> DataFrame:
         if added:
             links, tested = links.unionByName(new), tested.unionByName(pairs)
             classes = settled(connected_components(links), "classes")
-        if not added or searches[0] is _rest_of_buckets:  # the rest is complete after one pass
+        if not added or len(searches) == 1:  # the rest is complete after one pass
             searches = searches[1:]
     return classes
 

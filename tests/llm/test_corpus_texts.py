@@ -12,7 +12,7 @@ import pytest
 
 from motionkit.llm.decontamination import contamination_report, drop_contaminated
 from motionkit.llm.line_dedup import line_dedup_report
-from motionkit.llm.near_dedup import REGISTERS, SKETCH_FLOOR, _rest_of_buckets, keep_one_of_each, near_duplicate_classes, sketch
+from motionkit.llm.near_dedup import FINE_FLOOR, FINE_REGISTERS, _rest_of_buckets, keep_one_of_each, near_duplicate_classes, sketch
 from motionkit.llm.repeated_spans import repeated_spans_report
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -134,19 +134,27 @@ def test_sketch_estimates_weighted_similarity():
 
 def test_no_candidate_between_classes_of_a_bucket_is_missed(spark):
     rng = np.random.default_rng(3)
-    base = rng.integers(0, 1 << 32, REGISTERS, np.uint32)
+    base = rng.integers(-(2**63), 2**63 - 1, 150)
+    texts = np.where(rng.random((700, 150)) < rng.uniform(0, 0.3, (700, 1)), rng.integers(-(2**63), 2**63 - 1, (700, 150)), base)
+    sketches = sketch(texts.ravel(), np.repeat(np.arange(700), 150), 700, registers=FINE_REGISTERS).astype(np.uint8)
     rows = []
     for i in range(700):  # bucket 0 takes several blocks; bucket 2 holds one class only
-        marks = np.where(rng.random(REGISTERS) < rng.uniform(0, 0.4), rng.integers(0, 1 << 32, REGISTERS, np.uint32), base)
         bucket = 0 if i < 600 else 1 + i % 2
-        rows.append((f"t{i}", bucket, marks.astype(np.uint8), "r" if bucket == 2 or i % 5 else f"r{i % 3}"))
-    expected = {tuple(sorted((a, b))) for a, p, x, r in rows for b, q, y, s in rows
-                if p == q and r != s and (x == y).mean(dtype=np.float32) >= SKETCH_FLOOR}
-    # a third of the texts share bucket 9 too, where none of their pairs may be found again
-    shared = [(i, b, m.tobytes(), r, [b, 9 if n % 3 == 0 else 100 + n]) for n, (i, b, m, r) in enumerate(rows)]
-    twice = shared + [(i, 9, m, r, both) for i, _, m, r, both in shared if both[1] == 9]
-    labelled = spark.createDataFrame(twice, "id string, bucket long, marks binary, root string, buckets array<long>")
-    across = {tuple(sorted((a[0], b[0]))) for a in shared for b in shared if a[4][1] == b[4][1] == 9 and a[1] != b[1] and a[3] != b[3]
-              and (np.frombuffer(a[2], np.uint8) == np.frombuffer(b[2], np.uint8)).mean(dtype=np.float32) >= SKETCH_FLOOR}
-    found = [tuple(r) for r in _rest_of_buckets(labelled).collect()]
-    assert {tuple(sorted(r)) for r in found} == expected | across and len(found) == len(set(found))
+        # a third of the texts share bucket 9 too, where none of their pairs may be found again
+        rows.append((i, [bucket, 9 if i % 3 == 0 else 100 + i], "r" if bucket == 2 or i % 5 else f"r{i % 3}"))
+    expected, similar = set(), set()
+    for a, buckets, root in rows:
+        for b, others, other_root in rows[:a]:
+            if root != other_root and (buckets[0] == others[0] or buckets[1] == others[1]):
+                pair = tuple(sorted((f"t{a}", f"t{b}")))
+                if (sketches[a] == sketches[b]).mean(dtype=np.float32) >= FINE_FLOOR:
+                    expected.add(pair)
+                common = (texts[a] == texts[b]).sum()
+                if common >= 0.8 * (300 - common):
+                    similar.add(pair)
+    members = [(f"t{i}", bucket, b"", root, buckets) for i, buckets, root in rows for bucket in buckets]
+    labelled = spark.createDataFrame(members, "id string, bucket long, marks binary, root string, buckets array<long>")
+    sets = spark.createDataFrame([(f"t{i}", t.tolist()) for i, t in enumerate(texts)], "id string, shingles array<long>")
+    found = [tuple(r) for r in _rest_of_buckets(labelled, sets).collect()]
+    assert {tuple(sorted(r)) for r in found} == expected and len(found) == len(set(found))
+    assert similar and similar <= expected
