@@ -6,9 +6,12 @@ import datetime as dt
 import random
 from collections import Counter
 
+import pytest
+
 from builders import bodies_frame, element
 from motionkit.config import DEFAULT_PARAMS
 from motionkit.functions.ordering import runs_in_groups
+from motionkit.ml import classifiers as clf
 from motionkit.ml.evaluation import deal, suspect_labels, unseen_devices
 from motionkit.operators.audit import audit_feature_windows
 from motionkit.operators.monitoring import activity_timeline
@@ -84,6 +87,26 @@ def test_no_device_is_tested_by_a_model_that_saw_it(spark):
     assert {r.imei for r in unseen_devices(features.where("imei < 4")).collect()} == {1, 2, 3}
 
 
+@pytest.fixture
+def fitted_partitions(spark, monkeypatch):
+    """Partitions of the rows of each fit, with tables too large to broadcast."""
+    seen, fit = [], clf.fit
+
+    def counted(algorithm, train, params):
+        seen.append(train.rdd.getNumPartitions())
+        return fit(algorithm, train, params)
+
+    monkeypatch.setattr(clf, "fit", counted)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield seen
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_few_rows_of_many_devices_are_fitted_in_one_task(spark, fitted_partitions):
+    unseen_devices(features_frame(spark, [(i, i % 3, t * 5000, i) for i in range(1, 11) for t in range(5)]))
+    assert fitted_partitions == [1] * 10
+
+
 def test_backtest_splits_the_table_at_each_refit(spark):
     made = []
     for i in range(9):  # 12 windows each; every third upload repeats the one before
