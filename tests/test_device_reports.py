@@ -107,6 +107,13 @@ def test_few_rows_of_many_devices_are_fitted_in_one_task(spark, fitted_partition
     assert fitted_partitions == [1] * 10
 
 
+def test_each_refit_of_a_backtest_reads_few_partitions(spark, fitted_partitions):
+    sent = [(f"u{i}", [element(i * 1_000_000 + k * 500, x=i, activity=i % 2) for k in range(125)]) for i in range(3)]
+    stored = features_frame(spark, [(9, i % 3, i * 5000, i) for i in range(6)]).coalesce(1)
+    backtest(parse_uploads(bodies_frame(spark, sent)), stored, DEFAULT_PARAMS.with_(retrain_after=20))
+    assert fitted_partitions and max(fitted_partitions) <= 2  # those of the stored and of the added rows
+
+
 def test_backtest_splits_the_table_at_each_refit(spark):
     made = []
     for i in range(9):  # 12 windows each; every third upload repeats the one before
