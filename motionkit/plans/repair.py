@@ -16,7 +16,7 @@ from motionkit.plans.ingest import ingest_uploads
 from motionkit.plans.upload_features import upload_features
 from motionkit.schemas import FEATURE_KEY, FEATURE_TABLE_COLUMNS, PROFILE_COLUMNS, SAMPLE_COLUMNS, SAMPLE_KEY
 from motionkit.sources.tables import FEATURES, SAMPLES, TableStore
-from motionkit.sources.uploads import STATUS_REJECTED, explode_samples, keep_sound, parse_by_upload, parse_uploads
+from motionkit.sources.uploads import explode_samples, keep_sound, parse_by_upload, rejected_bodies
 
 
 def repaired_bodies(bodies: DataFrame) -> DataFrame:
@@ -25,9 +25,8 @@ def repaired_bodies(bodies: DataFrame) -> DataFrame:
     An object is sound if an upload of it alone would be valid. What else a body holds, such as
     a last object that is cut off, is dropped. Columns as in ``bodies``.
     """
-    rejected = reliable_checkpoint(parse_uploads(bodies).where(F.col("status") == STATUS_REJECTED).select("upload_id"))
-    broken = bodies.join(rejected, "upload_id", "left_semi")
-    sound = broken.withColumn("_sound", keep_sound(json_objects("body")))
+    # the objects are judged once, before the filter could be pushed below
+    sound = reliable_checkpoint(rejected_bodies(bodies).withColumn("_sound", keep_sound(json_objects("body"))))
     whole = F.concat(F.lit("["), F.array_join("_sound", ","), F.lit("]"))
     return sound.where(F.size("_sound") > 0).withColumn("body", whole).drop("_sound")
 
@@ -38,7 +37,7 @@ def salvage_rejected(store: TableStore, bodies: DataFrame, params: Params = DEFA
     They are stored like any upload, so rows stored before stay and a rerun appends nothing.
     Returns the samples appended, each with its upload_id.
     """
-    repaired = reliable_checkpoint(repaired_bodies(bodies.where(F.col("endpoint") == "data")))
+    repaired = repaired_bodies(bodies.where(F.col("endpoint") == "data"))
     return ingest_uploads(store, repaired, params).samples_added.select("upload_id", *SAMPLE_COLUMNS)
 
 

@@ -10,7 +10,7 @@ from builders import T0, bodies_frame, element
 from motionkit import jobs
 from motionkit.functions.json_text import outer_objects
 from motionkit.plans.ingest import ingest_uploads, rebuild_tables
-from motionkit.plans.repair import backfill_missing_features, retract_uploads, salvage_rejected
+from motionkit.plans.repair import backfill_missing_features, repaired_bodies, retract_uploads, salvage_rejected
 from motionkit.schemas import SAMPLE_COLUMNS
 from motionkit.sources.compaction import compact
 from motionkit.sources.tables import FEATURES, SAMPLES, TableStore
@@ -34,6 +34,14 @@ def test_outer_objects_ignores_braces_in_strings():
     assert outer_objects('[{"a":"{}') == outer_objects("") == outer_objects(None) == []
 
 
+def test_only_rejected_bodies_are_repaired_without_a_join(spark):
+    bodies = bodies_frame(spark, [("whole", [element(1)]), ("cut", '[{"x":1},{"x":'), ("none", '[{"x":'), ("empty", "[]")])
+    repaired = repaired_bodies(bodies)
+    assert repaired.columns == bodies.columns
+    assert [(r.upload_id, r.body) for r in repaired.collect()] == [("cut", '[{"x":1}]')]
+    assert "Join" not in repaired._jdf.queryExecution().toString()
+
+
 def test_salvage_stores_what_is_sound_once(spark, tmp_path):
     times = range(0, 9000, 100)
     whole = [element(t, x=1) for t in times]
