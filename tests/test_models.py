@@ -5,11 +5,12 @@ from __future__ import annotations
 import os
 import tempfile
 
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import functions as F
 
 from motionkit import jobs
 from motionkit.ml import classifiers as clf
-from motionkit.ml.evaluation import feature_subsets, holdout_errors, repeated_holdout, subset_columns
+from motionkit.ml.evaluation import feature_subsets, holdout_errors, is_test, repeated_holdout, subset_columns
 from motionkit.ml.registry import ModelStore
 from motionkit.operators.sessions import session_window_features
 from motionkit.plans.training import recognize, retrain_models, train_and_describe, training_rows, training_set_with_fallback
@@ -88,6 +89,18 @@ def test_holdout_split_is_seeded_and_complete(spark):
         assert r["n_train"] + r["n_test"] == 90 and 0.0 <= r["error"] <= 1.0
 
 
+def test_forests_under_evaluation_are_not_wrapped_tree_by_tree(spark, monkeypatch):
+    rows = [(i, float(i % 3), *[float(i * 7 % 11) + j * (i % 3) for j in range(11)]) for i in range(90)]
+    df = spark.createDataFrame(rows, "row_key long, label double, " + ", ".join(f"{c} double" for c in FEATURE_COLUMNS))
+    prepared = clf.with_vector(df)
+    model = clf.fit(clf.FOREST, prepared.where(~is_test(4)))
+    expected = clf.error_rate(clf.predict(clf.FOREST, model, prepared.where(is_test(4))))
+    wrapped = []
+    monkeypatch.setattr(RandomForestClassificationModel, "trees", property(lambda self: wrapped.append(self) or []))
+    assert [r.error for r in holdout_errors(df, [4], algorithms=[clf.FOREST]).collect()] == [expected]
+    assert not wrapped
+
+
 def separable_features(spark):
     """60 stored windows whose features all equal ten times their activity, but for 6 with another label."""
     rows = [(i, 0, 0, 0, 0, (i + (i % 10 == 0)) % 3, *[i % 3 * 10.0] * 11, i, i + 5000) for i in range(60)]
