@@ -49,6 +49,14 @@ def test_status(spark, body, status):
     assert [r.status for r in validate_uploads(bodies(spark, body)).collect()] == [status]
 
 
+def test_fields_that_are_not_decoded_are_judged(spark):
+    some = bodies(spark, '[{"x":1.5,"age":30}]', '[{"x":1.5,"age":"old"}]', '[{"x":1.5,"age":3000000000}]', '[{"x":1.5,"age":null}]')
+    found = parse_uploads(some, ["timestamp", "x"]).orderBy("upload_id").collect()
+    assert [r.status for r in found] == ["ok", "rejected", "rejected", "ok"]
+    assert [r.samples and [s.asDict() for s in r.samples] for r in found] == [
+        [{"timestamp": 0, "x": 1.5}], None, None, [{"timestamp": 0, "x": 1.5}]]
+
+
 def test_judging_bodies_needs_no_exchange(spark, tmp_path):
     bodies(spark, "[]").write.parquet(str(tmp_path / "upload_bodies.parquet"))
     plan = jobs.validate_uploads(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
